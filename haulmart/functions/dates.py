@@ -19,7 +19,7 @@ EXCEL_EPOCH_1904 = "1904-01-01"
 _ISO_DATE_WITH_OPTIONAL_TIME = (
     r"^(\d{4}-\d{2}-\d{2})(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?$"
 )
-_ISO_TIMESTAMP = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?\d*)?$"
+_ISO_TIMESTAMP = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2})(?:(\.\d{1,6})\d*)?)?$"
 _SERIAL = r"^\d{1,5}$"
 
 
