@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from haulmart.operators import analytics, quality
 from haulmart.operators.clean import (
+    column_fill_report,
     as_date,
     as_timestamp,
     clean_trips,
@@ -37,8 +38,9 @@ from haulmart.operators.warehouse import (
     upsert,
 )
 from haulmart.plans import pipeline
-from haulmart.schema import TRIP_COLUMNS
+from haulmart.schema import REQUIRED_COLUMNS, TRIP_COLUMNS, WORKBOOK_VALUE_COLUMNS
 from haulmart.session import new_work_dir
+from haulmart.sources import workbook
 from haulmart.sources.lake import VersionedTable, read_snapshot, write_snapshot
 
 log = logging.getLogger(__name__)
@@ -365,3 +367,122 @@ def bronze_snapshot_job(spark: SparkSession, tables_dir: str, ds: str | None = N
     root = new_work_dir(spark, "bronze-snapshot")
     write_snapshot(_trips(spark, tables_dir), root, "bronze", pipeline.BRONZE_TABLE, ds)
     return read_snapshot(spark, root, "bronze", pipeline.BRONZE_TABLE, ds)
+
+
+# Spreadsheet exports.
+
+
+def _books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workbook.spread_books(read_table(spark, tables_dir, WORKBOOKS))
+
+
+def _sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workbook.workbook_rows(_books(spark, tables_dir))
+
+
+def workbook_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sheet row from row 5 of every export's first sheet, blank rows included."""
+    return _sheet_rows(spark, tables_dir)
+
+
+def drop_blank_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded sheet rows holding at least one value."""
+    return workbook.non_blank(_sheet_rows(spark, tables_dir))
+
+
+def drop_empty_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per value column: non-NULL cells over all books and whether it is kept."""
+    return column_fill_report(_sheet_rows(spark, tables_dir), WORKBOOK_VALUE_COLUMNS)
+
+
+def workbook_lineage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each non-blank landed row tied to its file, sheet row, file time and content hash."""
+    books = read_table(spark, tables_dir, WORKBOOKS)
+    rows = workbook.non_blank(workbook.workbook_rows(workbook.spread_books(books)))
+    files = books.select("path", "modification_time")
+    return rows.join(files, "path").select(
+        "path", "sheet_row", "modification_time", workbook.row_hash().alias("row_hash")
+    )
+
+
+def schema_drift_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each export's headers and filled columns against the expected trip columns."""
+    books = _books(spark, tables_dir)
+    found = workbook.header_fill(books)
+    expected = books.select(
+        "path", F.explode(F.array(*[F.lit(c) for c in TRIP_COLUMNS])).alias("column_name")
+    )
+    trip = F.col("column_name").isin(*TRIP_COLUMNS)
+    joined = expected.join(found, ["path", "column_name"], "full_outer")
+    status = (
+        F.when(F.col("non_null").isNull(), "missing")
+        .when(~trip, "extra")
+        .when(F.col("non_null") == 0, "empty")
+        .otherwise("ok")
+    )
+    return joined.select(
+        "path", "column_name", status.alias("status"), F.coalesce("non_null", F.lit(0)).alias("non_null")
+    )
+
+
+def restore_missing_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of books landed one by one, given the full trip schema again.
+
+    A book whose optional column is empty throughout lands without it; giving it
+    back as NULL is the same as keeping that column's NULL cells, so the rows are
+    the non-blank decoded rows without ``checker``. A book without any date or
+    any volume lands without a required column, which fails the job.
+    """
+    rows = workbook.non_blank(_sheet_rows(spark, tables_dir)).checkpoint()
+    lacking = (
+        rows.groupBy("path")
+        .agg(*[F.count(c).alias(c) for c in REQUIRED_COLUMNS])
+        .where(" OR ".join(f"{c} = 0" for c in REQUIRED_COLUMNS))
+    )
+    bad = [r["path"] for r in lacking.limit(10).collect()]
+    if bad:
+        raise ValueError(f"books lack a required trip column: {bad}")
+    return rows.select("path", "sheet_row", *TRIP_COLUMNS)
+
+
+def ingest_bronze_job(spark: SparkSession, tables_dir: str, ds: str | None = None) -> DataFrame:
+    """Land all exports as the bronze snapshot of a run date and read it back."""
+    ds = ds or default_run_date()
+    root = new_work_dir(spark, "ingest-bronze")
+    counts = pipeline.StageCounts()
+    pipeline.ingest_bronze(spark, _sheet_rows(spark, tables_dir), root, ds, counts)
+    return read_snapshot(spark, root, "bronze", pipeline.BRONZE_TABLE, ds)
+
+
+def _seeded_warehouse(spark: SparkSession, tables_dir: str, root: str) -> str:
+    warehouse_root = f"{root}/warehouse"
+    pipeline.seed_warehouse(
+        spark,
+        warehouse_root,
+        {
+            CONTRACTS["equipment_performance"].table: read_table(spark, tables_dir, DWH_EQUIPMENT),
+            CONTRACTS["route_summary"].table: read_table(spark, tables_dir, DWH_ROUTE),
+        },
+    )
+    return warehouse_root
+
+
+def daily_haul_run_job(spark: SparkSession, tables_dir: str, ds: str | None = None) -> DataFrame:
+    """One run date end to end: exports, bronze, silver, marts, warehouse."""
+    ds = ds or default_run_date()
+    root = new_work_dir(spark, "daily-run")
+    warehouse_root = _seeded_warehouse(spark, tables_dir, root)
+    counts = pipeline.run_date(spark, lambda: _sheet_rows(spark, tables_dir), root, ds, warehouse_root)
+    return counts.to_frame(spark)
+
+
+def backfill_run_dates_job(
+    spark: SparkSession, tables_dir: str, run_dates: list[str] | None = None
+) -> DataFrame:
+    """Several run dates in turn (by default the three days before today)."""
+    if run_dates is None:
+        today = dt.datetime.now(dt.timezone.utc).date()
+        run_dates = [(today - dt.timedelta(days=k)).isoformat() for k in (3, 2, 1)]
+    root = new_work_dir(spark, "backfill")
+    warehouse_root = _seeded_warehouse(spark, tables_dir, root)
+    return pipeline.backfill(spark, lambda: _sheet_rows(spark, tables_dir), root, run_dates, warehouse_root)

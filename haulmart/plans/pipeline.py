@@ -12,6 +12,7 @@ rows, so no stage rereads its input to count it.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -272,3 +273,40 @@ def run_date(
         log.exception("run of %s failed in stage %s", ds, stage)
         raise
     return counts
+
+
+RUN_STAGE_SCHEMA = T.StructType(
+    [
+        T.StructField("run_date", T.DateType(), False),
+        T.StructField("stage", T.StringType(), False),
+        T.StructField("rows", T.LongType(), False),
+    ]
+)
+
+
+def backfill(
+    spark: SparkSession,
+    workbook_rows: Callable[[], DataFrame],
+    root: str,
+    run_dates: Sequence[str],
+    warehouse_root: str,
+) -> DataFrame:
+    """Run several run dates in turn, as a catch-up of missed days.
+
+    Each date reads the whole export, so every date gets the same snapshot
+    under its own ``dt``. The warehouse counts are taken after all dates ran.
+    """
+    if len(set(run_dates)) != len(run_dates):
+        raise ValueError("run dates must be distinct")
+    per_date = {}
+    for ds in run_dates:
+        per_date[ds] = run_date(spark, workbook_rows, root, ds, warehouse_root)
+    final = {
+        c.table: warehouse_table(spark, warehouse_root, c.table).read().count() for c in CONTRACTS.values()
+    }
+    rows = []
+    for ds, counts in per_date.items():
+        day = dt.date.fromisoformat(ds)
+        for stage, n in counts.rows.items():
+            rows.append((day, stage, final.get(stage, n)))
+    return spark.createDataFrame(rows, RUN_STAGE_SCHEMA)
