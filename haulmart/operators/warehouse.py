@@ -261,7 +261,7 @@ _IN_SOURCE = "_in_source"
 def _marked_outer_join(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     t = target.withColumn(_IN_TARGET, F.lit(True)).alias("t")
     s = source.withColumn(_IN_SOURCE, F.lit(True)).alias("s")
-    cond = reduce(lambda a, b: a & b, [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys])
+    cond = reduce(lambda a, b: a & b, [F.col(f"t.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys])
     return t.join(s, cond, "full_outer")
 
 
@@ -277,7 +277,8 @@ def upsert(
     both: ``update_columns`` from the source, a NULL included; every other
     column keeps the target's value. Nothing is deleted, so applying the same
     source twice equals once, and an empty source changes nothing. The choice
-    is made by presence markers, never by ``coalesce`` of values.
+    is made by presence markers, never by ``coalesce`` of values. Keys match
+    NULL to NULL, so the same merge serves marts whose keys may be NULL.
     """
     columns = target.columns
     joined = _marked_outer_join(target, source.select(*columns), keys)
