@@ -16,7 +16,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulmart.operators import analytics, quality
+from haulmart.operators import analytics, learn, quality
 from haulmart.operators.clean import (
     column_fill_report,
     as_date,
@@ -239,6 +239,16 @@ def fleet_groups_job(spark: SparkSession, tables_dir: str, ds: str | None = None
     return analytics.fleet_groups(_stored_silver(spark, tables_dir, root, ds))
 
 
+def trip_volume_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume predicted from truck class, material, route and distance, per trip."""
+    return learn.trip_volume_model(clean_trips(_trips(spark, tables_dir)))
+
+
+def material_group_repair_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each material group text mapped to a known group, with the method used."""
+    return learn.repair_material_groups(clean_trips(_trips(spark, tables_dir)))
+
+
 # Warehouse contracts.
 
 

@@ -92,15 +92,13 @@ def _weighted_median(counts: DataFrame, group: str, value: str, weight: str) ->
     return counts.groupBy(group).agg(F.percentile(value, 0.5, F.col(weight)).alias("median"))
 
 
-def volume_outliers(silver: DataFrame, factor: float = 10.0) -> DataFrame:
-    """Trips whose volume is far from their truck class's median load.
+def class_volume_stats(silver: DataFrame) -> DataFrame:
+    """Per truck class (NULL is a class): median volume m and median absolute
+    deviation d from m, over positive volumes, as columns (_scls, m, d).
 
-    Per truck class (NULL is a class): m = median volume and d = median absolute
-    deviation from m, over positive volumes. A trip is an outlier when
-    |volume - m| > factor * d and d > 0. Both medians are exact; they are taken
-    over (class, value, count) rows, so work grows with distinct values, not
-    trips. The per-class statistics are one row per class; Spark's adaptive
-    planner broadcasts them when their measured size is small.
+    Both medians are exact; they are taken over (class, value, count) rows, so
+    the work grows with distinct values, not trips, and a class holding most
+    trips is combined map-side.
     """
     cls, vol = "truck_category", "production_volume_bcm"
     positive = silver.where(F.col(vol) > 0)
@@ -118,9 +116,22 @@ def volume_outliers(silver: DataFrame, factor: float = 10.0) -> DataFrame:
     mads = _weighted_median(deviations, "_cls", "_dev", "_n").select(
         F.col("_cls").alias("_dcls"), F.col("median").alias("d")
     )
-    stats = medians.join(mads, F.col("_mcls").eqNullSafe(F.col("_dcls"))).select(
+    return medians.join(mads, F.col("_mcls").eqNullSafe(F.col("_dcls"))).select(
         F.col("_mcls").alias("_scls"), "m", "d"
     )
+
+
+def volume_outliers(silver: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Trips whose volume is far from their truck class's median load.
+
+    A trip with a positive volume is an outlier when |volume - m| > factor * d
+    and d > 0, with m and d from ``class_volume_stats``. The statistics are one
+    row per class; Spark's adaptive planner broadcasts them when their measured
+    size is small.
+    """
+    cls, vol = "truck_category", "production_volume_bcm"
+    positive = silver.where(F.col(vol) > 0)
+    stats = class_volume_stats(silver)
     joined = positive.join(stats, F.col(cls).eqNullSafe(F.col("_scls")))
     return joined.where(
         (F.col("d") > 0) & (F.abs(F.col(vol) - F.col("m")) > F.lit(factor) * F.col("d"))
