@@ -16,11 +16,13 @@ EXCEL_EPOCH_1900 = "1899-12-30"
 # Day zero of the 1904 date system.
 EXCEL_EPOCH_1904 = "1904-01-01"
 
-_ISO_DATE_WITH_OPTIONAL_TIME = (
-    r"^(\d{4}-\d{2}-\d{2})(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?$"
-)
-_ISO_TIMESTAMP = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2})(?:(\.\d{1,6})\d*)?)?$"
+# Shapes accepted before Spark's own cast validates the calendar values.
+_ISO_DATE_WITH_OPTIONAL_TIME = r"^\d{4}-\d{2}-\d{2}([ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$"
+_ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d+)?)?$"
 _SERIAL = r"^\d{1,5}$"
+# Whitespace removed around typed values: space, tab, line feed, vertical tab,
+# form feed, carriage return.
+_WHITESPACE = " \t\n\x0b\f\r"
 
 
 def _col(column: Column | str) -> Column:
@@ -29,7 +31,7 @@ def _col(column: Column | str) -> Column:
 
 def strip_whitespace(column: Column | str) -> Column:
     """Remove surrounding whitespace (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(column), r"^\s+|\s+$", "")
+    return F.btrim(_col(column), F.lit(_WHITESPACE))
 
 
 def excel_serial_to_date(days: Column, epoch: str = EXCEL_EPOCH_1900) -> Column:
@@ -42,12 +44,12 @@ def parse_date_text(column: Column | str, epoch: str = EXCEL_EPOCH_1900) -> Colu
 
     'YYYY-MM-DD', optionally followed by a space or 'T' and a time, gives that
     date if it exists; 1 to 5 digits are a serial day number; everything else
-    (blank, 'TBC', 'DD/MM/YYYY', impossible dates) is NULL.
+    (blank, 'TBC', 'DD/MM/YYYY', impossible dates) is NULL. One pattern test
+    picks the form; ``try_cast`` checks that the date exists.
     """
     text = strip_whitespace(column)
-    iso = F.regexp_extract(text, _ISO_DATE_WITH_OPTIONAL_TIME, 1)
     return (
-        F.when(iso != "", F.call_function("try_to_date", iso, F.lit("yyyy-MM-dd")))
+        F.when(text.rlike(_ISO_DATE_WITH_OPTIONAL_TIME), F.substring(text, 1, 10).try_cast("date"))
         .when(text.rlike(_SERIAL), excel_serial_to_date(text, epoch))
         .otherwise(F.lit(None).cast("date"))
     )
@@ -58,22 +60,12 @@ def parse_timestamp_text(column: Column | str) -> Column:
 
     'YYYY-MM-DD HH:MM:SS' or with a 'T', optionally with fractional seconds
     (kept to the microsecond), gives that instant in the session time zone;
-    'YYYY-MM-DD' alone gives midnight. Anything else is NULL.
+    'YYYY-MM-DD' alone gives midnight. Anything else, impossible dates and
+    times included, is NULL.
     """
     text = strip_whitespace(column)
-    day = F.regexp_extract(text, _ISO_TIMESTAMP, 1)
-    clock = F.regexp_extract(text, _ISO_TIMESTAMP, 2)
-    fraction = F.regexp_extract(text, _ISO_TIMESTAMP, 3)
-    with_clock = F.call_function(
-        "try_to_timestamp",
-        F.concat(day, F.lit(" "), clock, fraction),
-        F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]"),
-    )
-    date_only = F.call_function("try_to_timestamp", day, F.lit("yyyy-MM-dd"))
-    return (
-        F.when((day != "") & (clock != ""), with_clock)
-        .when(day != "", date_only)
-        .otherwise(F.lit(None).cast("timestamp"))
+    return F.when(text.rlike(_ISO_TIMESTAMP), text.try_cast("timestamp")).otherwise(
+        F.lit(None).cast("timestamp")
     )
 
 

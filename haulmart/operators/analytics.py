@@ -9,11 +9,15 @@ busiest excavator's share of trips is combined map-side instead of in one task.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulmart.session import ensure_checkpoint_dir
 
+log = logging.getLogger(__name__)
+
 # Relative standard deviation asked of HyperLogLog++. 0.02 keeps about 95% of
 # estimates within 4% of the exact count, inside a 5% error budget.
 APPROX_DISTINCT_RSD = 0.02
@@ -173,6 +177,7 @@ def fleet_groups(silver: DataFrame, max_rounds: int = 100) -> DataFrame:
     )
     exc_label = edges.select("month", "exc", F.col("exc").alias("label")).distinct()
     truck_label = None
+    rounds = 0
     for _ in range(max_rounds):
         truck_label = (
             edges.join(exc_label, ["month", "exc"])
@@ -193,10 +198,12 @@ def fleet_groups(silver: DataFrame, max_rounds: int = 100) -> DataFrame:
             .count()
         )
         exc_label = new_exc_label
+        rounds += 1
         if changed == 0:
             break
     else:
         raise RuntimeError(f"fleet labels did not settle within {max_rounds} rounds")
+    log.info("fleet labels settled after %d rounds", rounds)
     truck_label = (
         edges.join(exc_label, ["month", "exc"])
         .groupBy("month", "truck")

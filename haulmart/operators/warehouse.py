@@ -258,11 +258,16 @@ _IN_TARGET = "_in_target"
 _IN_SOURCE = "_in_source"
 
 
-def _marked_outer_join(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _marked_outer_join(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe: bool = False
+) -> DataFrame:
     t = target.withColumn(_IN_TARGET, F.lit(True)).alias("t")
     s = source.withColumn(_IN_SOURCE, F.lit(True)).alias("s")
-    cond = reduce(lambda a, b: a & b, [F.col(f"t.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys])
-    return t.join(s, cond, "full_outer")
+    if null_safe:
+        parts = [F.col(f"t.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
+    else:
+        parts = [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys]
+    return t.join(s, reduce(lambda a, b: a & b, parts), "full_outer")
 
 
 def upsert(
@@ -270,6 +275,7 @@ def upsert(
     source: DataFrame,
     keys: Sequence[str],
     update_columns: Sequence[str],
+    null_safe: bool = False,
 ) -> DataFrame:
     """Keyed merge of ``source`` into ``target``; returns the new table.
 
@@ -277,11 +283,12 @@ def upsert(
     both: ``update_columns`` from the source, a NULL included; every other
     column keeps the target's value. Nothing is deleted, so applying the same
     source twice equals once, and an empty source changes nothing. The choice
-    is made by presence markers, never by ``coalesce`` of values. Keys match
-    NULL to NULL, so the same merge serves marts whose keys may be NULL.
+    is made by presence markers, never by ``coalesce`` of values. Warehouse
+    keys are never NULL; with ``null_safe`` keys match NULL to NULL, for marts
+    whose keys may be NULL.
     """
     columns = target.columns
-    joined = _marked_outer_join(target, source.select(*columns), keys)
+    joined = _marked_outer_join(target, source.select(*columns), keys, null_safe)
     in_source = F.col(f"s.{_IN_SOURCE}").isNotNull()
     in_target = F.col(f"t.{_IN_TARGET}").isNotNull()
     out = []

@@ -35,6 +35,12 @@ from haulmart.sources.lake import VersionedTable, read_snapshot, write_snapshot
 
 log = logging.getLogger(__name__)
 
+
+
+def _rows():
+    return F.count(F.lit(1)).alias("rows")
+
+
 BRONZE_TABLE = "trips"
 SILVER_TABLE = "trips"
 REJECTS_TABLE = "trip_rejects"
@@ -180,7 +186,8 @@ def load_marts(
     Every constraint of every table is checked before the first write and the
     violations are logged; rows breaking one are quarantined, not loaded. A
     missing table is created with the table's layout. Each table is replaced as
-    one new version, so it is committed whole or not at all.
+    one new version, so it is committed whole or not at all. The row counts are
+    observed during that one write.
     """
     violation_count = all_violations(marts).count()
     if violation_count:
@@ -188,24 +195,21 @@ def load_marts(
     results = []
     for name, mart in marts.items():
         contract = CONTRACTS[name]
-        source = conform(mart, contract)
-        loaded = source.count()
-        quarantined = mart.count() - loaded
         table = warehouse_table(spark, warehouse_root, contract.table)
-        if table.exists():
-            target = table.read()
-            before = target.count()
+        exists = table.exists()
+        stages = ("mart", "loaded", "before", "after") if exists else ("mart", "loaded", "after")
+        obs = {k: Observation(f"{contract.table}_{k}") for k in stages}
+        source = conform(mart.observe(obs["mart"], _rows()), contract).observe(obs["loaded"], _rows())
+        if exists:
+            target = table.read().observe(obs["before"], _rows())
         else:
             target = spark.createDataFrame([], source.schema)
-            before = 0
-        if loaded == 0 and table.exists():
-            after = before
-        else:
-            merged = upsert(target, source, contract.key, contract.update_columns)
-            table.commit(merged)
-            after = table.read().count()
-        results.append(LoadResult(contract.table, before, loaded, quarantined, after))
-        log.info("loaded %s: %d rows, %d quarantined, %d after", contract.table, loaded, quarantined, after)
+        merged = upsert(target, source, contract.key, contract.update_columns)
+        table.commit(merged.observe(obs["after"], _rows()))
+        n = {k: int(o.get["rows"]) for k, o in obs.items()}
+        n.setdefault("before", 0)
+        results.append(LoadResult(contract.table, n["before"], n["loaded"], n["mart"] - n["loaded"], n["after"]))
+        log.info("loaded %s: %d rows, %d quarantined, %d after", contract.table, n["loaded"], n["mart"] - n["loaded"], n["after"])
     return results
 
 
