@@ -207,6 +207,11 @@ def equipment_model_conflicts_job(spark: SparkSession, tables_dir: str) -> DataF
     return quality.model_conflicts(clean_trips(_trips(spark, tables_dir)))
 
 
+def excavator_model_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last day and trips of every excavator code under every model."""
+    return quality.model_history(clean_trips(_trips(spark, tables_dir)))
+
+
 def excavator_day_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips per shift and share of the day's volume per excavator-day."""
     return analytics.excavator_day_summary(clean_trips(_trips(spark, tables_dir)))
@@ -249,6 +254,14 @@ def material_group_repair_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return learn.repair_material_groups(clean_trips(_trips(spark, tables_dir)))
 
 
+def material_code_group_matrix_job(spark: SparkSession, tables_dir: str, ds: str | None = None) -> DataFrame:
+    """Trips per material code and repaired material group."""
+    ds = ds or default_run_date()
+    root = new_work_dir(spark, "material-matrix")
+    silver = _stored_silver(spark, tables_dir, root, ds)
+    return learn.material_code_groups(silver, learn.repair_material_groups(silver))
+
+
 # Warehouse contracts.
 
 

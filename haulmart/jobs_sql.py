@@ -13,7 +13,7 @@ Spark's ``trim`` does.
 
 from __future__ import annotations
 
-from haulmart.operators.warehouse import CONTRACTS, DECIMAL_LIMIT, TableContract
+from haulmart.operators.warehouse import BIGINT_LIMIT, CONTRACTS, DECIMAL_LIMIT, TableContract
 from haulmart.schema import NORMALIZED_COLUMNS, TRIP_COLUMNS
 
 
@@ -155,7 +155,7 @@ def _breaks(contract: TableContract) -> list[tuple[str, str, str]]:
         elif rule.kind == "int":
             out.append(("out_of_range", rule.name, f"{rule.name} > 2147483647"))
         elif rule.kind == "whole":
-            out.append(("out_of_range", rule.name, f"abs({rule.name}) >= 9.2e18"))
+            out.append(("out_of_range", rule.name, f"abs({_rounded(rule.name, 0)}) >= {BIGINT_LIMIT!r}"))
     return out
 
 
@@ -165,10 +165,8 @@ def _key_count(contract: TableContract) -> str:
 
 def _conformed(contract: TableContract) -> str:
     ok = " AND ".join(f"NOT coalesce({cond}, false)" for _, _, cond in _breaks(contract))
-    return (
-        f"SELECT {_typed(contract)} FROM {contract.mart}"
-        f" WHERE {ok} QUALIFY {_key_count(contract)} = 1"
-    )
+    counted = f"SELECT *, {_key_count(contract)} AS _key_rows FROM {contract.mart}"
+    return f"SELECT {_typed(contract)} FROM ({counted}) WHERE {ok} AND _key_rows = 1"
 
 
 def _key_text(contract: TableContract) -> str:
@@ -384,3 +382,9 @@ TRANSFORM_GOLD_SQL = f"WITH {_MART_CTES} " + " UNION ALL ".join(
 )
 
 BRONZE_SNAPSHOT_SQL = f"SELECT {_RAW_COLUMNS} FROM haul_trips"
+
+EXCAVATOR_MODEL_HISTORY_SQL = (
+    f"WITH {_SILVER_CTES} SELECT excavator_code, excavator_model, min(operation_date) AS first_date,"
+    " max(operation_date) AS last_date, count(*) AS trips FROM silver"
+    " GROUP BY excavator_code, excavator_model"
+)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from haulmart.session import ensure_checkpoint_dir
@@ -158,7 +158,8 @@ def fleet_groups(silver: DataFrame, max_rounds: int = 100) -> DataFrame:
     edges: trucks take the least label of their excavators, excavators the least
     label of their trucks, until no label changes. Each round is two joins and
     two grouped minimums; the labels are checkpointed to the shared folder each
-    round so the lineage stays short.
+    round so the lineage stays short, and the number of labels that moved is
+    observed during that checkpoint, so each round is one job.
     """
     ensure_checkpoint_dir(silver.sparkSession)
     edges = (
@@ -176,7 +177,6 @@ def fleet_groups(silver: DataFrame, max_rounds: int = 100) -> DataFrame:
         .checkpoint()
     )
     exc_label = edges.select("month", "exc", F.col("exc").alias("label")).distinct()
-    truck_label = None
     rounds = 0
     for _ in range(max_rounds):
         truck_label = (
@@ -184,22 +184,20 @@ def fleet_groups(silver: DataFrame, max_rounds: int = 100) -> DataFrame:
             .groupBy("month", "truck")
             .agg(F.min("label").alias("label"))
         )
-        new_exc_label = (
+        proposed = (
             edges.join(truck_label, ["month", "truck"])
             .groupBy("month", "exc")
             .agg(F.min("label").alias("label"))
-            .checkpoint()
         )
-        changed = (
-            new_exc_label.alias("n")
-            .join(exc_label.alias("o"), ["month", "exc"])
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
+        moved = Observation(f"fleet_round_{rounds}")
+        compared = proposed.join(exc_label.withColumnRenamed("label", "_old"), ["month", "exc"])
+        exc_label = (
+            compared.observe(moved, F.count_if(F.col("label") != F.col("_old")).alias("changed"))
+            .drop("_old")
+            .checkpoint()
         )
-        exc_label = new_exc_label
         rounds += 1
-        if changed == 0:
+        if moved.get["changed"] == 0:
             break
     else:
         raise RuntimeError(f"fleet labels did not settle within {max_rounds} rounds")

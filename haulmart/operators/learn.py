@@ -174,3 +174,16 @@ def repair_material_groups(silver: DataFrame, min_share: float = 0.01) -> DataFr
     return scored.select(
         "material_group_text", "trips", repaired.alias("repaired_group"), method.alias("method")
     )
+
+
+def material_code_groups(silver: DataFrame, repaired: DataFrame) -> DataFrame:
+    """Trips per material code and repaired material group.
+
+    A code that shows up under two repaired groups is booked under the wrong
+    group somewhere. ``repaired`` is the output of ``repair_material_groups``;
+    it has one row per distinct text, and Spark's adaptive planner broadcasts it
+    only when its measured size is small.
+    """
+    mapping = repaired.select(F.col("material_group_text").alias("_text"), "repaired_group")
+    joined = silver.join(mapping, silver["material_group"].eqNullSafe(mapping["_text"]), "left")
+    return joined.groupBy("material_code", "repaired_group").agg(F.count(F.lit(1)).alias("trips"))

@@ -94,3 +94,16 @@ def reconcile(silver: DataFrame, marts: Mapping[str, DataFrame]) -> DataFrame:
         "mart_volume",
         ((F.col("mart_trips") == F.col("silver_rows")) & volume_close).alias("matches"),
     )
+
+
+def model_history(silver: DataFrame) -> DataFrame:
+    """First and last operation date and trips of each (excavator, model) pair.
+
+    Shows when a model spelling appeared and stopped, which tells which model the
+    warehouse should keep for an excavator.
+    """
+    return silver.groupBy("excavator_code", "excavator_model").agg(
+        F.min("operation_date").alias("first_date"),
+        F.max("operation_date").alias("last_date"),
+        F.count(F.lit(1)).alias("trips"),
+    )

@@ -49,6 +49,7 @@ CASES = {
     "transform_gold": (jobs.transform_gold_job, jobs_sql.TRANSFORM_GOLD_SQL),
     "load_warehouse": (jobs.load_warehouse_job, jobs_sql.LOAD_WAREHOUSE_SQL),
     "bronze_snapshot": (jobs.bronze_snapshot_job, jobs_sql.BRONZE_SNAPSHOT_SQL),
+    "excavator_model_history": (jobs.excavator_model_history_job, jobs_sql.EXCAVATOR_MODEL_HISTORY_SQL),
 }
 
 
