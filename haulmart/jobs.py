@@ -244,14 +244,18 @@ def fleet_groups_job(spark: SparkSession, tables_dir: str, ds: str | None = None
     return analytics.fleet_groups(_stored_silver(spark, tables_dir, root, ds))
 
 
-def trip_volume_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trip_volume_model_job(spark: SparkSession, tables_dir: str, ds: str | None = None) -> DataFrame:
     """Volume predicted from truck class, material, route and distance, per trip."""
-    return learn.trip_volume_model(clean_trips(_trips(spark, tables_dir)))
+    ds = ds or default_run_date()
+    root = new_work_dir(spark, "volume-model")
+    return learn.trip_volume_model(_stored_silver(spark, tables_dir, root, ds))
 
 
-def material_group_repair_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def material_group_repair_job(spark: SparkSession, tables_dir: str, ds: str | None = None) -> DataFrame:
     """Each material group text mapped to a known group, with the method used."""
-    return learn.repair_material_groups(clean_trips(_trips(spark, tables_dir)))
+    ds = ds or default_run_date()
+    root = new_work_dir(spark, "group-repair")
+    return learn.repair_material_groups(_stored_silver(spark, tables_dir, root, ds))
 
 
 def material_code_group_matrix_job(spark: SparkSession, tables_dir: str, ds: str | None = None) -> DataFrame:

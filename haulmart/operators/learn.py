@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulmart.operators.analytics import class_volume_stats
+from haulmart.session import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
@@ -48,16 +49,23 @@ def trip_volume_model(silver: DataFrame, seed: int = 42, test_fraction: float =
     """Predicted volume for every training-grade trip, with its split and error.
 
     One-hot encoded categories plus distance feed a linear regression; the
-    held-out split measures how well it generalises (logged as RMSE and R2
-    against always predicting the training mean).
+    held-out split measures how well it generalises (logged as RMSE and R2).
+    The training-grade rows are checkpointed to the shared folder once, so the
+    fitting passes and the split read them instead of recomputing them, and the
+    split is the same on every pass.
     """
+    ensure_checkpoint_dir(silver.sparkSession)
     rows = volume_training_rows(silver).select(
         "operation_date", *VOLUME_FEATURES, "hauling_distance_m", "production_volume_bcm"
     )
-    filled = rows.fillna({c: "UNKNOWN" for c in VOLUME_FEATURES})
+    filled = rows.fillna({c: "UNKNOWN" for c in VOLUME_FEATURES}).checkpoint()
     train, test = filled.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
     stages = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in VOLUME_FEATURES
+        StringIndexer(
+            inputCols=list(VOLUME_FEATURES),
+            outputCols=[f"{c}_idx" for c in VOLUME_FEATURES],
+            handleInvalid="keep",
+        )
     ]
     stages.append(
         OneHotEncoder(
