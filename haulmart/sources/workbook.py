@@ -327,9 +327,13 @@ def header_fill(books: DataFrame) -> DataFrame:
     )
 
 
-def read_workbook_files(spark: SparkSession, path_glob: str) -> DataFrame:
-    """Workbook files as (path, modification_time, length, content) rows."""
-    return spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path_glob)
+def read_workbook_files(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
+    """Workbook files under ``path`` (a folder or a glob) as (path, modification_time,
+    length, content) rows; only ``*.xlsx`` files are read."""
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    return reader.load(path)
 
 
 def non_blank(rows: DataFrame, columns: Sequence[str] = WORKBOOK_VALUE_COLUMNS) -> DataFrame:
