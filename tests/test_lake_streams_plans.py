@@ -152,3 +152,25 @@ def test_mart_scan_reads_pruned_and_pushed(spark, tables_dir):
         assert unused not in scan
     filtered = spark.read.parquet(silver_dir).where(F.col("operation_date") >= "2025-01-01").select("production_volume_bcm")
     assert "PushedFilters: [IsNotNull(operation_date), GreaterThanOrEqual(operation_date" in _plan(filtered)
+
+
+def test_watermark_drops_only_trips_later_than_the_lateness(spark):
+    # Made-up trips arriving in three files: the last one carries one trip three
+    # days late (kept) and one thirty days late (dropped).
+    from haulmart.schema import RAW_TRIP_SCHEMA
+
+    def trips(dates):
+        return spark.createDataFrame(
+            [(d, "Day", None, "Coal", None, None, None, None, None, "ana", "x", "EX1", "M", "T1", 1.0, 1.0, None, None)
+             for d in dates],
+            RAW_TRIP_SCHEMA,
+        )
+
+    folder = new_work_dir(spark, "test-late")
+    trips(["2025-03-01", "2025-03-02"]).coalesce(1).write.parquet(f"{folder}/part=0")
+    trips(["2025-03-10"]).coalesce(1).write.parquet(f"{folder}/part=1")
+    trips(["2025-03-07", "2025-02-08", "2025-03-11"]).coalesce(1).write.parquet(f"{folder}/part=2")
+    out = new_work_dir(spark, "test-late-out")
+    streams.late_trip_watermark(spark, f"{folder}/*", out, lateness="7 days")
+    got = {r["operation_date"].isoformat(): r["total_trips"] for r in VersionedTable(spark, f"{out}/daily_output").read().collect()}
+    assert got == {"2025-03-01": 1, "2025-03-02": 1, "2025-03-10": 1, "2025-03-07": 1, "2025-03-11": 1}

@@ -161,3 +161,21 @@ def test_row_hash_is_sha256_of_tab_joined_values(spark):
     df = spark.createDataFrame([("a", None, 4399.0)], "x string, y string, z double")
     got = df.select(workbook.row_hash(["x", "y", "z"])).first()[0]
     assert got == hashlib.sha256("a\t\\N\t4399".encode()).hexdigest()
+
+
+def test_books_read_from_files(spark):
+    import os
+
+    from haulmart.session import new_work_dir
+
+    folder = new_work_dir(spark, "test-books").removeprefix("file:")
+    os.makedirs(f"{folder}/site/2026-06-01")
+    with open(f"{folder}/site/2026-06-01/a.xlsx", "wb") as f:
+        f.write(make_book(HEADERS, [_trip("2026-06-01"), _trip("2026-06-01", volume=3.5)]))
+    with open(f"{folder}/site/notes.txt", "w") as f:
+        f.write("not a workbook")
+    books = workbook.read_workbook_files(spark, folder)
+    rows = workbook.workbook_rows(workbook.spread_books(books, 2)).collect()
+    assert len(rows) == 2
+    assert sorted(r["production_volume_bcm"] for r in rows) == [3.5, 10.0]
+    assert all(r["path"].endswith("a.xlsx") for r in rows)
