@@ -403,23 +403,24 @@ def _books(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workbook.spread_books(read_table(spark, tables_dir, WORKBOOKS))
 
 
-def _sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded sheet rows of every export in the workbook table."""
     return workbook.workbook_rows(_books(spark, tables_dir))
 
 
 def workbook_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every sheet row from row 5 of every export's first sheet, blank rows included."""
-    return _sheet_rows(spark, tables_dir)
+    return sheet_rows(spark, tables_dir)
 
 
 def drop_blank_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded sheet rows holding at least one value."""
-    return workbook.non_blank(_sheet_rows(spark, tables_dir))
+    return workbook.non_blank(sheet_rows(spark, tables_dir))
 
 
 def drop_empty_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per value column: non-NULL cells over all books and whether it is kept."""
-    return column_fill_report(_sheet_rows(spark, tables_dir), WORKBOOK_VALUE_COLUMNS)
+    return column_fill_report(sheet_rows(spark, tables_dir), WORKBOOK_VALUE_COLUMNS)
 
 
 def workbook_lineage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -460,7 +461,7 @@ def restore_missing_columns_job(spark: SparkSession, tables_dir: str) -> DataFra
     the non-blank decoded rows without ``checker``. A book without any date or
     any volume lands without a required column, which fails the job.
     """
-    rows = workbook.non_blank(_sheet_rows(spark, tables_dir)).checkpoint()
+    rows = workbook.non_blank(sheet_rows(spark, tables_dir)).checkpoint()
     lacking = (
         rows.groupBy("path")
         .agg(*[F.count(c).alias(c) for c in REQUIRED_COLUMNS])
@@ -477,11 +478,12 @@ def ingest_bronze_job(spark: SparkSession, tables_dir: str, ds: str | None = Non
     ds = ds or default_run_date()
     root = new_work_dir(spark, "ingest-bronze")
     counts = pipeline.StageCounts()
-    pipeline.ingest_bronze(spark, _sheet_rows(spark, tables_dir), root, ds, counts)
+    pipeline.ingest_bronze(spark, sheet_rows(spark, tables_dir), root, ds, counts)
     return read_snapshot(spark, root, "bronze", pipeline.BRONZE_TABLE, ds)
 
 
-def _seeded_warehouse(spark: SparkSession, tables_dir: str, root: str) -> str:
+def seeded_warehouse(spark: SparkSession, tables_dir: str, root: str) -> str:
+    """A warehouse under ``root`` holding the two tables earlier loads filled."""
     warehouse_root = f"{root}/warehouse"
     pipeline.seed_warehouse(
         spark,
@@ -498,8 +500,8 @@ def daily_haul_run_job(spark: SparkSession, tables_dir: str, ds: str | None = No
     """One run date end to end: exports, bronze, silver, marts, warehouse."""
     ds = ds or default_run_date()
     root = new_work_dir(spark, "daily-run")
-    warehouse_root = _seeded_warehouse(spark, tables_dir, root)
-    counts = pipeline.run_date(spark, lambda: _sheet_rows(spark, tables_dir), root, ds, warehouse_root)
+    warehouse_root = seeded_warehouse(spark, tables_dir, root)
+    counts = pipeline.run_date(spark, lambda: sheet_rows(spark, tables_dir), root, ds, warehouse_root)
     return counts.to_frame(spark)
 
 
@@ -511,5 +513,5 @@ def backfill_run_dates_job(
         today = dt.datetime.now(dt.timezone.utc).date()
         run_dates = [(today - dt.timedelta(days=k)).isoformat() for k in (3, 2, 1)]
     root = new_work_dir(spark, "backfill")
-    warehouse_root = _seeded_warehouse(spark, tables_dir, root)
-    return pipeline.backfill(spark, lambda: _sheet_rows(spark, tables_dir), root, run_dates, warehouse_root)
+    warehouse_root = seeded_warehouse(spark, tables_dir, root)
+    return pipeline.backfill(spark, lambda: sheet_rows(spark, tables_dir), root, run_dates, warehouse_root)
