@@ -94,24 +94,32 @@ class VersionedTable:
     becomes current only when its commit record is appended to
     ``<root>/_commits`` after its data is fully written. Readers see the latest
     committed version, so a failed write leaves the previous version current,
-    and the version being read is never the one being written.
+    and the version being read is never the one being written. One writer at
+    a time is assumed.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: str | None = None
 
     @property
     def _commits(self) -> str:
         return f"{self.root}/_commits"
 
-    def current_version(self) -> str | None:
+    def current_version(self, refresh: bool = False) -> str | None:
+        """The latest committed version. The table has one writer, so the
+        version this object committed or last looked up stays current until
+        ``refresh`` asks for a new lookup."""
+        if self._known is not None and not refresh:
+            return self._known
         try:
             log = self.spark.read.parquet(self._commits)
         except AnalysisException:
             return None
         row = log.agg(F.max("version").alias("v")).first()
-        return None if row is None else row["v"]
+        self._known = None if row is None else row["v"]
+        return self._known
 
     def exists(self) -> bool:
         return self.current_version() is not None
@@ -130,4 +138,5 @@ class VersionedTable:
             [(version,)], T.StructType([T.StructField("version", T.StringType(), False)])
         )
         record.coalesce(1).write.mode("append").parquet(self._commits)
+        self._known = version
         return version
