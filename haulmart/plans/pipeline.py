@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -30,8 +31,7 @@ from haulmart.operators.warehouse import (
     upsert,
 )
 from haulmart.schema import WORKBOOK_VALUE_COLUMNS
-from haulmart.session import ensure_checkpoint_dir
-from haulmart.sources.lake import VersionedTable, read_snapshot, write_snapshot
+from haulmart.sources.lake import VersionedTable, read_snapshot, snapshot_path, write_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -76,18 +76,25 @@ def ingest_bronze(
     remaining rows. Lineage columns (path, sheet row) are not landed, so they
     never take part in repeat removal. Repeated rows stay.
 
-    Which columns are empty depends on all rows, so the decoded rows are
-    checkpointed to the shared folder once; the fill counts and the snapshot
-    are both read from there instead of decoding the exports twice.
+    Which columns are empty depends on all rows, so the snapshot is written
+    once with every value column while the fill count of each column is
+    observed. Only when some column turned out empty in every book is the
+    snapshot landed again without it, through a staging copy this run writes
+    next to it; the exports are decoded once either way.
     """
-    ensure_checkpoint_dir(spark)
     values = [c for c in WORKBOOK_VALUE_COLUMNS if c in workbook_rows.columns]
-    rows = drop_blank_rows(workbook_rows.select(*values), values).checkpoint()
-    filled = rows.agg(
-        F.count(F.lit(1)).alias("_rows"), *[F.count(F.col(c)).alias(c) for c in values]
-    ).first()
-    keep = [c for c in values if filled[c] > 0]
-    path = write_snapshot(rows.select(*keep), root, "bronze", BRONZE_TABLE, ds)
+    rows = drop_blank_rows(workbook_rows.select(*values), values)
+    fill = Observation("bronze_fill")
+    observed = rows.observe(
+        fill, F.count(F.lit(1)).alias("_rows"), *[F.count(F.col(c)).alias(c) for c in values]
+    )
+    path = write_snapshot(observed, root, "bronze", BRONZE_TABLE, ds)
+    filled = fill.get
+    empty = [c for c in values if filled[c] == 0]
+    if empty:
+        staging = snapshot_path(root, "bronze", f"_staging_{BRONZE_TABLE}_{uuid.uuid4().hex[:8]}", ds)
+        read_snapshot(spark, root, "bronze", BRONZE_TABLE, ds).drop(*empty).write.parquet(staging)
+        write_snapshot(spark.read.parquet(staging), root, "bronze", BRONZE_TABLE, ds)
     if counts is not None:
         counts.add("bronze", filled["_rows"])
     return path

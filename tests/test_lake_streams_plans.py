@@ -174,3 +174,26 @@ def test_watermark_drops_only_trips_later_than_the_lateness(spark):
     streams.late_trip_watermark(spark, f"{folder}/*", out, lateness="7 days")
     got = {r["operation_date"].isoformat(): r["total_trips"] for r in VersionedTable(spark, f"{out}/daily_output").read().collect()}
     assert got == {"2025-03-01": 1, "2025-03-02": 1, "2025-03-10": 1, "2025-03-07": 1, "2025-03-11": 1}
+
+
+def test_ingest_drops_blank_rows_and_columns_empty_in_every_book(spark):
+    from haulmart.plans import pipeline
+    from haulmart.schema import WORKBOOK_ROW_SCHEMA
+
+    def row(path, n, date, checker=None):
+        values = dict.fromkeys(WORKBOOK_ROW_SCHEMA.fieldNames())
+        values.update(path=path, sheet_row=n, operation_date=date, production_volume_bcm=1.0, checker=checker)
+        return tuple(values[c] for c in WORKBOOK_ROW_SCHEMA.fieldNames())
+
+    rows = spark.createDataFrame(
+        [row("a", 5, "2026-06-01"), row("a", 6, None), row("b", 5, "2026-06-02"), row("b", 6, "2026-06-02")],
+        WORKBOOK_ROW_SCHEMA,
+    )
+    rows = rows.withColumn("production_volume_bcm", F.when(F.col("sheet_row") == 6, None).otherwise(F.col("production_volume_bcm")))
+    root = new_work_dir(spark, "test-ingest")
+    counts = pipeline.StageCounts()
+    pipeline.ingest_bronze(spark, rows, root, "2026-06-01", counts)
+    bronze = read_snapshot(spark, root, "bronze", "trips", "2026-06-01")
+    assert counts.rows["bronze"] == 3
+    assert bronze.count() == 3
+    assert set(bronze.columns) == {"operation_date", "production_volume_bcm"}
