@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, in DuckDB's dialect.
+"""Expected-result SQL for the jobs, in DuckDB's dialect.
 
 Each constant states, over the input tables registered as views under their
 own names, what one job returns. The test suite runs the job on Spark and the

@@ -1,4 +1,4 @@
-"""Each job on Spark against its reference SQL on DuckDB, over the sample tables."""
+"""Each job on Spark against its expected-result SQL on DuckDB, over the sample tables."""
 
 from __future__ import annotations
 
