@@ -105,6 +105,28 @@ def test_approx_counts_and_quantiles_within_tolerance(spark, tables_dir):
     stats = joined.agg(F.avg((rel <= 0.05).cast("double")).alias("ok")).first()
     assert stats["ok"] >= 0.95
 
+    sup = analytics.approx_trucks_per_supervisor(silver)
+    exact_sup = silver.groupBy("operation_date", "supervisor_name").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct("truck_code").alias("trucks"),
+        F.count_distinct("excavator_code").alias("excavators"),
+    )
+    cond = sup["operation_date"].eqNullSafe(exact_sup["operation_date"]) & sup["supervisor_name"].eqNullSafe(
+        exact_sup["supervisor_name"]
+    )
+    both = sup.join(exact_sup, cond)
+    assert both.count() == sup.count() == exact_sup.count()
+
+    def within(a, e):
+        return (F.abs(F.col(a) - F.col(e)) <= 0.05 * F.greatest(F.col(e), F.lit(1))).cast("double")
+
+    shares = both.agg(
+        F.avg(within("approx_trucks", "trucks")).alias("t"),
+        F.avg(within("approx_excavators", "excavators")).alias("e"),
+        F.sum((F.col("total_trips") != F.col("n")).cast("int")).alias("bad_trips"),
+    ).first()
+    assert shares["t"] >= 0.95 and shares["e"] >= 0.95 and shares["bad_trips"] == 0
+
     q = analytics.distance_quantiles(silver).orderBy(F.desc("trips")).first()
     vals = sorted(
         r[0]
