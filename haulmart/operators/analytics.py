@@ -156,7 +156,9 @@ def fleet_groups(silver: DataFrame, max_rounds: int = 100) -> DataFrame:
     edge. Every node is labelled with the smallest excavator code of its
     component, found by alternating min-label propagation over the distinct
     edges: trucks take the least label of their excavators, excavators the least
-    label of their trucks, until no label changes. Each round is two joins and
+    label of their trucks, and then the label of their label (pointer jumping,
+    since labels are excavator codes), until no label changes. Jumping halves
+    distances, so long chains settle in about log(diameter) rounds. Each round is two joins and
     two grouped minimums; the labels are checkpointed to the shared folder each
     round so the lineage stays short, and the number of labels that moved is
     observed during that checkpoint, so each round is one job.
@@ -184,11 +186,15 @@ def fleet_groups(silver: DataFrame, max_rounds: int = 100) -> DataFrame:
             .groupBy("month", "truck")
             .agg(F.min("label").alias("label"))
         )
-        proposed = (
+        stepped = (
             edges.join(truck_label, ["month", "truck"])
             .groupBy("month", "exc")
             .agg(F.min("label").alias("label"))
         )
+        jump = stepped.select("month", F.col("exc").alias("label"), F.col("label").alias("_jump"))
+        proposed = stepped.join(jump, ["month", "label"], "left").select(
+            "month", "exc", F.least("label", F.coalesce("_jump", "label")).alias("label")
+        )
         moved = Observation(f"fleet_round_{rounds}")
         compared = proposed.join(exc_label.withColumnRenamed("label", "_old"), ["month", "exc"])
         exc_label = (

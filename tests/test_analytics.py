@@ -187,3 +187,13 @@ def test_material_group_repair_on_made_up_misspellings(spark):
     assert repaired["COAL - HIGH ASH SEAM"] == ("COAL", "leading_word")
     assert repaired["coal\t"] == ("COAL", "exact")
     assert repaired["???"] == ("MUD", "material_code")
+
+
+def test_fleet_groups_settle_on_a_long_chain(spark):
+    # A made-up chain EX00 - T00 - EX01 - T01 - ... of 40 excavators in one month.
+    rows = []
+    for i in range(40):
+        rows.append({"operation_date": dt.date(2025, 3, 1), "excavator_code": f"EX{i:02d}", "truck_code": f"T{i:02d}"})
+        rows.append({"operation_date": dt.date(2025, 3, 2), "excavator_code": f"EX{i + 1:02d}", "truck_code": f"T{i:02d}"})
+    got = {r["group_id"] for r in analytics.fleet_groups(_silver(spark, rows), max_rounds=12).collect()}
+    assert got == {"EX00"}
