@@ -35,6 +35,7 @@ from haulmart.operators.warehouse import (
     all_violations,
     change_preview,
     conform,
+    grouped_by_table_key,
     upsert,
 )
 from haulmart.plans import pipeline
@@ -271,7 +272,7 @@ def material_code_group_matrix_job(spark: SparkSession, tables_dir: str, ds: str
 
 def _conform_job(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     mart = build_mart(clean_trips(_trips(spark, tables_dir)), MARTS[name])
-    return conform(mart, CONTRACTS[name])
+    return conform(mart, CONTRACTS[name], grouped_by_table_key(name))
 
 
 def conform_shift_production_job(spark: SparkSession, tables_dir: str) -> DataFrame:

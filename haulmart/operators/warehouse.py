@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulmart.functions import key_text
+from haulmart.operators.marts import MARTS
 
 DECIMAL_LIMIT = 99_999_999.99  # largest absolute value of DECIMAL(10,2)
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
@@ -190,19 +191,29 @@ def _checks(contract: TableContract) -> list[tuple[str, str | None, Column]]:
 DUPLICATE_FLAG = "_key_rows"
 
 
-def _with_key_count(df: DataFrame, contract: TableContract) -> DataFrame:
+def _with_key_count(df: DataFrame, contract: TableContract, key_unique: bool = False) -> DataFrame:
     """Attach how many rows share each table key (NULLs compared as equal).
 
     A window over the key: the mart is already aggregated, so this exchange is
-    over at most one row per mart group.
+    over at most one row per mart group. When the caller knows the key is
+    unique (a mart grouped by exactly the table key), the count is 1 and no
+    exchange is needed.
     """
+    if key_unique:
+        return df.withColumn(DUPLICATE_FLAG, F.lit(1).cast("long"))
     w = Window.partitionBy(*contract.key)
     return df.withColumn(DUPLICATE_FLAG, F.count(F.lit(1)).over(w))
 
 
-def violations(mart: DataFrame, contract: TableContract) -> DataFrame:
+def grouped_by_table_key(mart_name: str) -> bool:
+    """Whether the named mart is grouped by exactly its table's key, so that
+    every table key occurs once in it."""
+    return set(MARTS[mart_name].keys) == set(CONTRACTS[mart_name].key)
+
+
+def violations(mart: DataFrame, contract: TableContract, key_unique: bool = False) -> DataFrame:
     """Every (table_name, rule, column_name, operation_date, key_text) broken by the mart."""
-    flagged = _with_key_count(mart, contract)
+    flagged = _with_key_count(mart, contract, key_unique)
     entries = [
         F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(col).cast("string").alias("column_name")))
         for rule, col, cond in _checks(contract)
@@ -229,8 +240,9 @@ def violations(mart: DataFrame, contract: TableContract) -> DataFrame:
 
 
 def all_violations(marts: Mapping[str, DataFrame]) -> DataFrame:
-    """Violations of every given mart against its table, in one frame."""
-    parts = [violations(df, CONTRACTS[name]) for name, df in marts.items()]
+    """Violations of every given mart (as built by ``build_mart``) against its
+    table, in one frame."""
+    parts = [violations(df, CONTRACTS[name], grouped_by_table_key(name)) for name, df in marts.items()]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -240,17 +252,21 @@ def passes(contract: TableContract) -> Column:
     return ~reduce(lambda a, b: a | b, [F.coalesce(c, F.lit(False)) for c in broken])
 
 
-def conform(mart: DataFrame, contract: TableContract) -> DataFrame:
-    """Rows of the mart that break no constraint, in the table's types and order."""
-    flagged = _with_key_count(mart, contract)
+def conform(mart: DataFrame, contract: TableContract, key_unique: bool = False) -> DataFrame:
+    """Rows of the mart that break no constraint, in the table's types and order.
+
+    ``key_unique`` skips the repeat check of the table key when the caller
+    knows each key occurs once (see ``grouped_by_table_key``).
+    """
+    flagged = _with_key_count(mart, contract, key_unique)
     return flagged.where(passes(contract)).select(
         *[_typed(rule).alias(rule.name) for rule in contract.columns]
     )
 
 
-def quarantined(mart: DataFrame, contract: TableContract) -> DataFrame:
+def quarantined(mart: DataFrame, contract: TableContract, key_unique: bool = False) -> DataFrame:
     """Mart rows left out by ``conform``."""
-    flagged = _with_key_count(mart, contract)
+    flagged = _with_key_count(mart, contract, key_unique)
     return flagged.where(~passes(contract)).drop(DUPLICATE_FLAG)
 
 

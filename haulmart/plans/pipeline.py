@@ -28,6 +28,7 @@ from haulmart.operators.warehouse import (
     CONTRACTS,
     all_violations,
     conform,
+    grouped_by_table_key,
     upsert,
 )
 from haulmart.schema import WORKBOOK_VALUE_COLUMNS
@@ -206,7 +207,8 @@ def load_marts(
         exists = table.exists()
         stages = ("mart", "loaded", "before", "after") if exists else ("mart", "loaded", "after")
         obs = {k: Observation(f"{contract.table}_{k}") for k in stages}
-        source = conform(mart.observe(obs["mart"], _rows()), contract).observe(obs["loaded"], _rows())
+        counted = mart.observe(obs["mart"], _rows())
+        source = conform(counted, contract, grouped_by_table_key(name)).observe(obs["loaded"], _rows())
         if exists:
             target = table.read().observe(obs["before"], _rows())
         else:
