@@ -25,9 +25,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(edges.sparkSession)
     a, b = edges.columns
-    given = edges.select(F.col(a).alias("a"), F.col(b).alias("b"))
+    given = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct().checkpoint()
     nodes = given.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    links = given.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    links = given.where("a != b")
     before = None
     while (now := _settled(links)) != before:
         before = now
