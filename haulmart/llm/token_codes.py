@@ -187,7 +187,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         )
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(files, "doc_id")
-    return ordered.sortWithinPartitions("doc_id", "text").mapInArrow(write, MANIFEST).orderBy("shard").collect()
+    written = ordered.sortWithinPartitions("doc_id", "text").mapInArrow(write, MANIFEST).collect()
+    return sorted(written, key=lambda file: file["shard"])
 
 
 def read_token_files(spark, manifest: list) -> DataFrame:
