@@ -77,5 +77,4 @@ def nanos_to_timestamp(column: Column | str) -> Column:
     division is done in integers, flooring, so no precision is lost.
     """
     nanos = _col(column).cast("long")
-    micros = (nanos - F.pmod(nanos, F.lit(1000))) / F.lit(1000)
-    return F.timestamp_micros(micros.cast("long"))
+    return F.timestamp_micros(F.call_function("div", nanos - F.pmod(nanos, F.lit(1000)), F.lit(1000)))

@@ -9,14 +9,11 @@ busiest excavator's share of trips is combined map-side instead of in one task.
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulmart.session import ensure_checkpoint_dir
-
-log = logging.getLogger(__name__)
+from haulmart.operators.graph import connected_components
+from haulmart.session import stored
 
 # Relative standard deviation asked of HyperLogLog++. 0.02 keeps about 95% of
 # estimates within 4% of the exact count, inside a 5% error budget.
@@ -129,13 +126,12 @@ def volume_outliers(silver: DataFrame, factor: float = 10.0) -> DataFrame:
     """Trips whose volume is far from their truck class's median load.
 
     A trip with a positive volume is an outlier when |volume - m| > factor * d
-    and d > 0, with m and d from ``class_volume_stats``. The statistics are one
-    row per class; Spark's adaptive planner broadcasts them when their measured
-    size is small.
+    and d > 0, with m and d from ``class_volume_stats``. The statistics are stored
+    first: with their size known, the trips are not shuffled by their few classes.
     """
     cls, vol = "truck_category", "production_volume_bcm"
     positive = silver.where(F.col(vol) > 0)
-    stats = class_volume_stats(silver)
+    stats = stored(class_volume_stats(silver), "class-volumes")
     joined = positive.join(stats, F.col(cls).eqNullSafe(F.col("_scls")))
     return joined.where(
         (F.col("d") > 0) & (F.abs(F.col(vol) - F.col("m")) > F.lit(factor) * F.col("d"))
@@ -149,74 +145,18 @@ def volume_outliers(silver: DataFrame, factor: float = 10.0) -> DataFrame:
     )
 
 
-def fleet_groups(silver: DataFrame, max_rounds: int = 100) -> DataFrame:
+def fleet_groups(silver: DataFrame) -> DataFrame:
     """Connected fleets of excavators and trucks per month.
 
     Nodes are excavator codes and truck codes (kinds kept apart); each trip is an
-    edge. Every node is labelled with the smallest excavator code of its
-    component, found by alternating min-label propagation over the distinct
-    edges: trucks take the least label of their excavators, excavators the least
-    label of their trucks, and then the label of their label (pointer jumping,
-    since labels are excavator codes), until no label changes. Jumping halves
-    distances, so long chains settle in about log(diameter) rounds. Each round is two joins and
-    two grouped minimums; the labels are checkpointed to the shared folder each
-    round so the lineage stays short, and the number of labels that moved is
-    observed during that checkpoint, so each round is one job.
+    edge. ``group_id`` is the smallest excavator code of the component. Nodes
+    carry their month, so one pass finds the components of all months, and
+    excavators order before trucks, so the smallest node is an excavator.
     """
-    ensure_checkpoint_dir(silver.sparkSession)
-    edges = (
-        silver.where(
-            F.col("operation_date").isNotNull()
-            & F.col("excavator_code").isNotNull()
-            & F.col("truck_code").isNotNull()
-        )
-        .select(
-            F.trunc("operation_date", "month").alias("month"),
-            F.col("excavator_code").alias("exc"),
-            F.col("truck_code").alias("truck"),
-        )
-        .distinct()
-        .checkpoint()
-    )
-    exc_label = edges.select("month", "exc", F.col("exc").alias("label")).distinct()
-    rounds = 0
-    for _ in range(max_rounds):
-        truck_label = (
-            edges.join(exc_label, ["month", "exc"])
-            .groupBy("month", "truck")
-            .agg(F.min("label").alias("label"))
-        )
-        stepped = (
-            edges.join(truck_label, ["month", "truck"])
-            .groupBy("month", "exc")
-            .agg(F.min("label").alias("label"))
-        )
-        jump = stepped.select("month", F.col("exc").alias("label"), F.col("label").alias("_jump"))
-        proposed = stepped.join(jump, ["month", "label"], "left").select(
-            "month", "exc", F.least("label", F.coalesce("_jump", "label")).alias("label")
-        )
-        moved = Observation(f"fleet_round_{rounds}")
-        compared = proposed.join(exc_label.withColumnRenamed("label", "_old"), ["month", "exc"])
-        exc_label = (
-            compared.observe(moved, F.count_if(F.col("label") != F.col("_old")).alias("changed"))
-            .drop("_old")
-            .checkpoint()
-        )
-        rounds += 1
-        if moved.get["changed"] == 0:
-            break
-    else:
-        raise RuntimeError(f"fleet labels did not settle within {max_rounds} rounds")
-    log.info("fleet labels settled after %d rounds", rounds)
-    truck_label = (
-        edges.join(exc_label, ["month", "exc"])
-        .groupBy("month", "truck")
-        .agg(F.min("label").alias("label"))
-    )
-    return exc_label.select(
-        "month", F.lit("excavator").alias("kind"), F.col("exc").alias("code"), F.col("label").alias("group_id")
-    ).unionByName(
-        truck_label.select(
-            "month", F.lit("truck").alias("kind"), F.col("truck").alias("code"), F.col("label").alias("group_id")
-        )
-    )
+
+    def node(kind: str, code: str):
+        return F.struct(F.trunc("operation_date", "month").alias("month"), F.lit(kind).alias("kind"), F.col(code).alias("code"))
+
+    dated = silver.where("operation_date IS NOT NULL AND excavator_code IS NOT NULL AND truck_code IS NOT NULL")
+    edges = dated.select(node("excavator", "excavator_code").alias("a"), node("truck", "truck_code").alias("b"))
+    return connected_components(edges).select("node.*", F.col("component.code").alias("group_id"))

@@ -2,16 +2,15 @@
 
 ``trip_volume_model`` fits a regression of a trip's volume on truck class,
 material, route and distance with Spark ML, trained on a random split and
-scored on every row. ``repair_material_groups`` learns the known material
-groups from how often each text occurs and maps misspelt or long texts to
-them by leading word, edit distance, or the group their material code usually
+scored on every row. ``repair_material_groups`` maps misspelt or long texts to
+the known material groups by leading word, edit distance, or the group their material code usually
 carries.
 """
 
 from __future__ import annotations
 
 import logging
-import math
+from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -21,87 +20,67 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulmart.operators.analytics import class_volume_stats
-from haulmart.session import ensure_checkpoint_dir
+from haulmart.session import ensure_checkpoint_dir, stored
 
 log = logging.getLogger(__name__)
 
+MATERIAL_GROUPS = ("COAL", "OVERBURDEN", "INTERBURDEN", "TOPSOIL", "MUD")
 VOLUME_FEATURES = ("truck_category", "material_group", "loading_area", "dumping_area")
 
 
-def volume_training_rows(silver: DataFrame, factor: float = 10.0) -> DataFrame:
-    """Rows a volume model can learn from: positive volume, known distance, no outlier.
+def _with_split(silver: DataFrame, factor: float, test_fraction: float, seed: int) -> DataFrame:
+    """Mark the trips a volume model can learn from as 'train' or 'test', all others as 'none'.
 
-    Outliers (|volume - class median| > factor * class MAD) are typing errors
-    such as volumes a thousand times too large; they are left out of training.
+    A trip teaches if its volume is positive and no outlier. Outliers (|volume -
+    class median| > factor * class MAD) are typing errors, such as volumes a
+    thousand times too large.
     """
-    stats = class_volume_stats(silver)
-    rows = silver.where(
-        (F.col("production_volume_bcm") > 0)
-        & F.col("hauling_distance_m").isNotNull()
-        & (F.col("hauling_distance_m") >= 0)
-    )
-    joined = rows.join(stats, rows["truck_category"].eqNullSafe(stats["_scls"]))
-    keep = (F.col("d") == 0) | (F.abs(F.col("production_volume_bcm") - F.col("m")) <= F.lit(factor) * F.col("d"))
-    return joined.where(keep).drop("_scls", "m", "d")
+    stats = stored(class_volume_stats(silver), "class-volumes")
+    volume = F.col("production_volume_bcm")
+    usual = (F.col("d") == 0) | (F.abs(volume - F.col("m")) <= F.lit(factor) * F.col("d"))
+    split = F.when(F.rand(seed) < test_fraction, "test").otherwise("train")
+    joined = silver.join(stats, silver["truck_category"].eqNullSafe(stats["_scls"]), "left")
+    return joined.withColumn("split", F.when((volume > 0) & usual, split).otherwise("none")).drop("_scls", "m", "d")
 
 
 def trip_volume_model(silver: DataFrame, seed: int = 42, test_fraction: float = 0.2) -> DataFrame:
-    """Predicted volume for every training-grade trip, with its split and error.
+    """Predicted volume of every trip, with the split its row was in.
+
+    One-hot encoded categories plus distance feed a linear regression, fitted on
+    the trips with a usable volume; a held-out part of these measures how well it
+    generalises (logged as RMSE and R2). Trips without a usable volume (split
+    'none') are predicted like the others. A missing category counts as UNKNOWN.
+    A missing or negative distance is taken as the median distance and marked by
+    a feature of its own. Without any trip to learn from, predictions are null.
 
-    One-hot encoded categories plus distance feed a linear regression; the
-    held-out split measures how well it generalises (logged as RMSE and R2).
-    The training-grade rows are checkpointed to the shared folder once, so the
-    fitting passes and the split read them instead of recomputing them, and the
-    split is the same on every pass.
+    The rows are checkpointed to the shared folder once, so the fitting passes
+    read them instead of recomputing them, and the split is the same on every pass.
     """
     ensure_checkpoint_dir(silver.sparkSession)
-    rows = volume_training_rows(silver).select(
-        "operation_date", *VOLUME_FEATURES, "hauling_distance_m", "production_volume_bcm"
-    )
-    filled = rows.fillna({c: "UNKNOWN" for c in VOLUME_FEATURES}).checkpoint()
-    train, test = filled.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
+    columns = ("operation_date", *VOLUME_FEATURES, "hauling_distance_m", "production_volume_bcm")
+    rows = _with_split(silver, 10.0, test_fraction, seed).select(*columns, "split")
+    known = F.when(F.col("hauling_distance_m") >= 0, F.col("hauling_distance_m"))
+    median = rows.agg(F.percentile_approx(known, 0.5)).first()[0] or 0.0
+    filled = {f"{c}_text": F.coalesce(F.col(c), F.lit("UNKNOWN")) for c in VOLUME_FEATURES}
+    distance = {"distance": F.coalesce(known, F.lit(median)), "no_distance": known.isNull().cast("double")}
+    prepared = rows.withColumns(filled | distance).checkpoint()
+    train = prepared.where("split = 'train'")
+    if train.isEmpty():
+        return prepared.select(*columns, F.lit(None).cast("double").alias("predicted_volume_bcm"), "split")
+    texts, indexes, vectors = ([f"{c}_{kind}" for c in VOLUME_FEATURES] for kind in ("text", "idx", "vec"))
     stages = [
-        StringIndexer(
-            inputCols=list(VOLUME_FEATURES),
-            outputCols=[f"{c}_idx" for c in VOLUME_FEATURES],
-            handleInvalid="keep",
-        )
+        StringIndexer(inputCols=texts, outputCols=indexes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexes, outputCols=vectors, handleInvalid="keep"),
+        VectorAssembler(inputCols=[*vectors, "distance", "no_distance"], outputCol="features"),
+        LinearRegression(featuresCol="features", labelCol="production_volume_bcm", regParam=0.01),
     ]
-    stages.append(
-        OneHotEncoder(
-            inputCols=[f"{c}_idx" for c in VOLUME_FEATURES],
-            outputCols=[f"{c}_vec" for c in VOLUME_FEATURES],
-            handleInvalid="keep",
-        )
-    )
-    stages.append(
-        VectorAssembler(
-            inputCols=[f"{c}_vec" for c in VOLUME_FEATURES] + ["hauling_distance_m"], outputCol="features"
-        )
-    )
-    stages.append(
-        LinearRegression(featuresCol="features", labelCol="production_volume_bcm", regParam=0.01)
-    )
-    model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(train.withColumn("split", F.lit("train"))).unionByName(
-        model.transform(test.withColumn("split", F.lit("test")))
-    )
-    evaluator = RegressionEvaluator(labelCol="production_volume_bcm", predictionCol="prediction")
-    held_out = model.transform(test)
-    if held_out.limit(1).count():
-        log.info(
-            "volume model held-out rmse=%.3f r2=%.3f",
-            evaluator.evaluate(held_out, {evaluator.metricName: "rmse"}),
-            evaluator.evaluate(held_out, {evaluator.metricName: "r2"}),
-        )
-    return scored.select(
-        "operation_date",
-        *VOLUME_FEATURES,
-        "hauling_distance_m",
-        "production_volume_bcm",
-        F.col("prediction").alias("predicted_volume_bcm"),
-        "split",
-    )
+    scored = Pipeline(stages=stages).fit(train).transform(prepared)
+    held_out = scored.where("split = 'test'")
+    if not held_out.isEmpty():
+        evaluator = RegressionEvaluator(labelCol="production_volume_bcm", predictionCol="prediction")
+        rmse, r2 = (evaluator.evaluate(held_out, {evaluator.metricName: m}) for m in ("rmse", "r2"))
+        log.info("volume model held-out rmse=%.3f r2=%.3f", rmse, r2)
+    return scored.select(*columns, F.col("prediction").alias("predicted_volume_bcm"), "split")
 
 
 def _group_key(text: Column) -> Column:
@@ -109,39 +88,24 @@ def _group_key(text: Column) -> Column:
     return F.upper(F.regexp_replace(text, r"^\s+|\s+$", ""))
 
 
-def repair_material_groups(silver: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Map every material group text to one of the known groups.
+def repair_material_groups(silver: DataFrame, known: Sequence[str] = MATERIAL_GROUPS) -> DataFrame:
+    """Map every material group text to one of the ``known`` groups.
 
-    The known groups are the texts carried by at least ``min_share`` of the
-    trips, so there are at most 1/min_share of them; that bound makes it safe
-    to bring them to the Spark driver and compare every text with each in one
-    projection. For each distinct text, in order: an exact known group; a text
-    whose leading word is a known group; the known group within a small edit
-    distance; the group most trips of the same material code carry; else NULL.
-    One row per distinct text with its trips, the repaired group and the method.
+    For each distinct text, in order: an exact known group; a text whose leading
+    word is a known group; the known group within a small edit distance; the
+    group most trips of the same material code carry; else NULL. One row per
+    distinct text with its trips, the repaired group and the method.
     """
     keyed = silver.withColumn("_key", _group_key(F.col("material_group")))
-    total = keyed.count()
-    if total == 0:
-        return keyed.sparkSession.createDataFrame(
-            [], "material_group_text string, trips bigint, repaired_group string, method string"
-        )
-    frequent = (
-        keyed.where(F.col("_key").isNotNull() & (F.col("_key") != ""))
-        .groupBy("_key")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= F.lit(math.ceil(min_share * total)))
-    )
-    known = sorted(r["_key"] for r in frequent.collect())
     texts = keyed.groupBy(F.col("material_group").alias("material_group_text"), "_key").agg(
         F.count(F.lit(1)).alias("trips")
     )
-    known_lit = F.array(*[F.lit(k) for k in known]) if known else F.array().cast("array<string>")
+    known_lit = F.array(*[F.lit(k) for k in known])
     lead = F.regexp_extract(F.col("_key"), r"^([A-Z]+)", 1)
     distances = F.array(
         *[F.struct(F.levenshtein(F.col("_key"), F.lit(k)).alias("d"), F.lit(k).alias("g")) for k in known]
-    ) if known else F.array()
-    best = F.array_min(distances) if known else F.lit(None)
+    )
+    best = F.array_min(distances)
     limit = F.greatest(F.lit(2), F.floor(F.length(F.col("_key")) / 4))
 
     by_code = (
@@ -189,9 +153,8 @@ def material_code_groups(silver: DataFrame, repaired: DataFrame) -> DataFrame:
 
     A code that shows up under two repaired groups is booked under the wrong
     group somewhere. ``repaired`` is the output of ``repair_material_groups``;
-    it has one row per distinct text, and Spark's adaptive planner broadcasts it
-    only when its measured size is small.
+    it is stored first: with its size known, the trips are not shuffled by their few groups.
     """
-    mapping = repaired.select(F.col("material_group_text").alias("_text"), "repaired_group")
+    mapping = stored(repaired.select(F.col("material_group_text").alias("_text"), "repaired_group"), "material-groups")
     joined = silver.join(mapping, silver["material_group"].eqNullSafe(mapping["_text"]), "left")
     return joined.groupBy("material_code", "repaired_group").agg(F.count(F.lit(1)).alias("trips"))

@@ -6,8 +6,8 @@ from any stage: every stage replaces its own ``dt=<ds>`` output, and every
 warehouse load replaces a table as a whole new version. ``run_date`` chains the
 stages and returns the audit counts as a DataFrame.
 
-Counts are taken with ``DataFrame.observe`` during the write that consumes the
-rows, so no stage rereads its input to count it.
+Rows are counted in what a stage stored, which reads only the files' footers and
+holds for empty snapshots and retried tasks too.
 """
 
 from __future__ import annotations
@@ -37,11 +37,6 @@ from haulmart.sources.lake import VersionedTable, read_snapshot, snapshot_path,
 log = logging.getLogger(__name__)
 
 
-
-def _rows():
-    return F.count(F.lit(1)).alias("rows")
-
-
 BRONZE_TABLE = "trips"
 SILVER_TABLE = "trips"
 REJECTS_TABLE = "trip_rejects"
@@ -78,20 +73,17 @@ def ingest_bronze(
     never take part in repeat removal. Repeated rows stay.
 
     Which columns are empty depends on all rows, so the snapshot is written
-    once with every value column while the fill count of each column is
-    observed. Only when some column turned out empty in every book is the
-    snapshot landed again without it, through a staging copy this run writes
-    next to it; the exports are decoded once either way.
+    once with every value column and the stored columns are counted. Only when
+    some column turned out empty in every book is the snapshot landed again
+    without it, through a staging copy this run writes next to it; the exports
+    are decoded once either way. A snapshot without rows keeps all columns.
     """
     values = [c for c in WORKBOOK_VALUE_COLUMNS if c in workbook_rows.columns]
     rows = drop_blank_rows(workbook_rows.select(*values), values)
-    fill = Observation("bronze_fill")
-    observed = rows.observe(
-        fill, F.count(F.lit(1)).alias("_rows"), *[F.count(F.col(c)).alias(c) for c in values]
-    )
-    path = write_snapshot(observed, root, "bronze", BRONZE_TABLE, ds)
-    filled = fill.get
-    empty = [c for c in values if filled[c] == 0]
+    path = write_snapshot(rows, root, "bronze", BRONZE_TABLE, ds)
+    stored = read_snapshot(spark, root, "bronze", BRONZE_TABLE, ds)
+    filled = stored.agg(F.count("*").alias("_rows"), *[F.count(c).alias(c) for c in values]).first()
+    empty = [c for c in values if filled["_rows"] and not filled[c]]
     if empty:
         staging = snapshot_path(root, "bronze", f"_staging_{BRONZE_TABLE}_{uuid.uuid4().hex[:8]}", ds)
         read_snapshot(spark, root, "bronze", BRONZE_TABLE, ds).drop(*empty).write.parquet(staging)
@@ -106,21 +98,15 @@ def write_silver(
 ) -> str:
     """Clean ``bronze`` and write silver and rejected rows for ``ds``.
 
-    Two writes: silver (which also counts the rows read) and the rejected rows,
-    kept apart under their own table. Each shuffles only its own rows.
+    Two writes: silver and the rejected rows, kept apart under their own table.
+    Each shuffles only its own rows.
     """
-    read_obs = Observation("bronze_read")
-    kept_obs = Observation("silver_kept")
-    rejected_obs = Observation("silver_rejected")
-    silver = clean_trips(bronze.observe(read_obs, F.count(F.lit(1)).alias("rows")))
-    path = write_snapshot(
-        silver.observe(kept_obs, F.count(F.lit(1)).alias("rows")), root, "silver", SILVER_TABLE, ds
-    )
-    rejects = rejected_trips(bronze).observe(rejected_obs, F.count(F.lit(1)).alias("rows"))
-    write_snapshot(rejects, root, "silver", REJECTS_TABLE, ds)
+    path = write_snapshot(clean_trips(bronze), root, "silver", SILVER_TABLE, ds)
+    rejects_path = write_snapshot(rejected_trips(bronze), root, "silver", REJECTS_TABLE, ds)
     if counts is not None:
-        kept, rejected = kept_obs.get["rows"], rejected_obs.get["rows"]
-        counts.add("read", read_obs.get["rows"])
+        spark = bronze.sparkSession
+        kept, rejected = (spark.read.parquet(p).count() for p in (path, rejects_path))
+        counts.add("read", bronze.count())
         counts.add("deduplicated", kept + rejected)
         counts.add("rejected", rejected)
         counts.add("silver", kept)
@@ -144,11 +130,9 @@ def transform_gold(
     silver = read_snapshot(spark, root, "silver", SILVER_TABLE, ds)
     paths = {}
     for name, spec in MARTS.items():
-        obs = Observation(f"gold_{name}")
-        mart = build_mart(silver, spec).observe(obs, F.count(F.lit(1)).alias("rows"))
-        paths[name] = write_snapshot(mart, root, "gold", name, ds)
+        paths[name] = write_snapshot(build_mart(silver, spec), root, "gold", name, ds)
         if counts is not None:
-            counts.add(name, obs.get["rows"])
+            counts.add(name, spark.read.parquet(paths[name]).count())
     return paths
 
 
@@ -193,9 +177,9 @@ def load_marts(
 
     Every constraint of every table is checked before the first write and the
     violations are logged; rows breaking one are quarantined, not loaded. A
-    missing table is created with the table's layout. Each table is replaced as
-    one new version, so it is committed whole or not at all. The row counts are
-    observed during that one write.
+    missing table is created with the table's layout and primary key. Each table
+    is replaced as one new version, so it is committed whole or not at all; a mart
+    without a row to load leaves an existing table as it is.
     """
     violation_count = all_violations(marts).count()
     if violation_count:
@@ -204,21 +188,15 @@ def load_marts(
     for name, mart in marts.items():
         contract = CONTRACTS[name]
         table = warehouse_table(spark, warehouse_root, contract.table)
-        exists = table.exists()
-        stages = ("mart", "loaded", "before", "after") if exists else ("mart", "loaded", "after")
-        obs = {k: Observation(f"{contract.table}_{k}") for k in stages}
-        counted = mart.observe(obs["mart"], _rows())
-        source = conform(counted, contract, grouped_by_table_key(name)).observe(obs["loaded"], _rows())
-        if exists:
-            target = table.read().observe(obs["before"], _rows())
-        else:
-            target = spark.createDataFrame([], source.schema)
-        merged = upsert(target, source, contract.key, contract.update_columns)
-        table.commit(merged.observe(obs["after"], _rows()))
-        n = {k: int(o.get["rows"]) for k, o in obs.items()}
-        n.setdefault("before", 0)
-        results.append(LoadResult(contract.table, n["before"], n["loaded"], n["mart"] - n["loaded"], n["after"]))
-        log.info("loaded %s: %d rows, %d quarantined, %d after", contract.table, n["loaded"], n["mart"] - n["loaded"], n["after"])
+        source = conform(mart, contract, grouped_by_table_key(name))
+        exists, loaded = table.exists(), source.count()
+        target = table.read() if exists else spark.createDataFrame([], source.schema)
+        before = target.count()
+        if loaded or not exists:
+            table.commit(upsert(target, source, contract.key, contract.update_columns), contract.key)
+        result = LoadResult(contract.table, before, loaded, mart.count() - loaded, table.read().count())
+        results.append(result)
+        log.info("loaded %s", result)
     return results
 
 
@@ -250,37 +228,35 @@ def run_date(
     root: str,
     ds: str,
     warehouse_root: str,
-    stop_after: str | None = None,
+    on_stage: Callable[[str], None] = lambda stage: None,
 ) -> StageCounts:
     """Run one date end to end and return its audit counts.
 
     ``workbook_rows`` gives the decoded export rows (see
     ``haulmart.sources.workbook``). Stages run in order; a failure is logged with
     the run date and stage and re-raised, so a scheduler can retry the date.
-    ``stop_after`` ends the run after the named stage, as a failed run would.
+    ``on_stage`` is called with each stage's name before it starts.
     """
     counts = StageCounts()
-    stage = "ingest_bronze"
+    stage = STAGES[0]
     try:
+        on_stage(stage)
         rows = workbook_rows()
-        wobs = Observation("workbook_rows")
-        counted = rows.observe(wobs, F.count(F.lit(1)).alias("rows"))
-        ingest_bronze(spark, counted, root, ds, counts)
-        counts.rows = {"workbook_rows": int(wobs.get["rows"]), **counts.rows}
-        if stop_after == stage:
-            return counts
-        stage = "transform_silver"
+        decoded = Observation("workbook_rows")
+        ingest_bronze(spark, rows.observe(decoded, F.count("*").alias("rows")), root, ds, counts)
+        # Without a stored row, planning may have removed what observes the rows.
+        counts.rows = {"workbook_rows": decoded.get["rows"] if counts.rows["bronze"] else rows.count(), **counts.rows}
+        stage = STAGES[1]
+        on_stage(stage)
         silver_counts = StageCounts()
         transform_silver(spark, root, ds, silver_counts)
         for k in ("deduplicated", "rejected", "silver"):
             counts.add(k, silver_counts.rows[k])
-        if stop_after == stage:
-            return counts
-        stage = "transform_gold"
+        stage = STAGES[2]
+        on_stage(stage)
         transform_gold(spark, root, ds, counts)
-        if stop_after == stage:
-            return counts
-        stage = "load_warehouse"
+        stage = STAGES[3]
+        on_stage(stage)
         load_warehouse(spark, root, ds, warehouse_root, counts)
     except Exception:
         log.exception("run of %s failed in stage %s", ds, stage)

@@ -39,7 +39,7 @@ def create_table_sql(contract: TableContract) -> str:
     for rule in contract.columns:
         kind = f"VARCHAR({rule.width})" if rule.kind == "text" else _SQL_TYPES[rule.kind]
         cols.append(f"{rule.name} {kind}")
-    return f"CREATE TABLE {contract.table} ({', '.join(cols)}, PRIMARY KEY ({', '.join(contract.key)}))"
+    return f"CREATE TABLE IF NOT EXISTS {contract.table} ({', '.join(cols)}, PRIMARY KEY ({', '.join(contract.key)}))"
 
 
 def merge_sql(contract: TableContract, staging: str, dialect: str = "merge") -> str:
@@ -60,14 +60,6 @@ def merge_sql(contract: TableContract, staging: str, dialect: str = "merge") ->
     )
 
 
-def _table_exists(cursor, table: str) -> bool:
-    try:
-        cursor.execute(f"SELECT 1 FROM {table} WHERE 1 = 0")
-        return True
-    except Exception:
-        return False
-
-
 def _count(cursor, table: str) -> int:
     cursor.execute(f"SELECT COUNT(*) FROM {table}")
     return int(cursor.fetchone()[0])
@@ -84,7 +76,7 @@ def publish_jdbc(
     """Upsert each mart into its table; returns (table, before, loaded, quarantined, after).
 
     Missing tables are created with their primary keys first. Staging tables
-    are named per run and dropped after their merge.
+    are named per run and dropped at the end, after a failure too.
     """
     violation_count = all_violations(marts).count()
     if violation_count:
@@ -103,13 +95,11 @@ def publish_jdbc(
         for name, (contract, staging, mart_rows) in staged.items():
             cursor = conn.cursor()
             try:
-                if not _table_exists(cursor, contract.table):
-                    cursor.execute(create_table_sql(contract))
+                cursor.execute(create_table_sql(contract))
                 before = _count(cursor, contract.table)
                 loaded = _count(cursor, staging)
                 cursor.execute(merge_sql(contract, staging, dialect))
                 after = _count(cursor, contract.table)
-                cursor.execute(f"DROP TABLE {staging}")
                 conn.commit()
             except Exception:
                 conn.rollback()
@@ -117,5 +107,9 @@ def publish_jdbc(
                 raise
             results.append((contract.table, before, loaded, mart_rows - loaded, after))
     finally:
+        cursor = conn.cursor()
+        for _, staging, _ in staged.values():
+            cursor.execute(f"DROP TABLE {staging}")
+        conn.commit()
         conn.close()
     return results

@@ -8,7 +8,6 @@ rerun of one date is idempotent and an empty rerun empties only its own date.
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Sequence
 
@@ -115,7 +114,9 @@ class VersionedTable:
             return self._known
         try:
             log = self.spark.read.parquet(self._commits)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         row = log.agg(F.max("version").alias("v")).first()
         self._known = None if row is None else row["v"]
@@ -130,12 +131,23 @@ class VersionedTable:
             raise FileNotFoundError(f"no committed version under {self.root}")
         return self.spark.read.parquet(f"{self.root}/v={version}")
 
-    def commit(self, df: DataFrame) -> str:
-        """Write ``df`` as a new version, then make it current."""
-        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    def primary_key(self) -> list[str]:
+        """The columns that the latest commit with a key named as the table's key."""
+        keyed = self.spark.read.schema("version string, key array<string>").parquet(self._commits).where("size(key) > 0")
+        row = keyed.agg(F.max_by("key", "version").alias("key")).first()
+        return list(row["key"] or [])
+
+    def commit(self, df: DataFrame, key: Sequence[str] = ()) -> str:
+        """Write ``df`` as a new version, then make it current.
+
+        Versions are numbered from the one before, so no clock decides which is newest.
+        """
+        before = self.current_version()
+        number = int(before.split("-")[0]) + 1 if before else 0
+        version = f"{number:020d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(f"{self.root}/v={version}")
         record = self.spark.createDataFrame(
-            [(version,)], T.StructType([T.StructField("version", T.StringType(), False)])
+            [(version, list(key))], "version string, key array<string>"
         )
         record.coalesce(1).write.mode("append").parquet(self._commits)
         self._known = version

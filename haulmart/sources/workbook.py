@@ -47,6 +47,8 @@ MISSING_TOKENS = frozenset(
 
 HEADER_ROW = 4
 FIRST_DATA_ROW = 5
+# Decoded rows handed to Spark at a time.
+BATCH_ROWS = 10_000
 
 # Built-in number formats that display dates or times (ECMA-376, 18.8.30).
 BUILTIN_DATE_FORMATS = frozenset(list(range(14, 23)) + list(range(27, 37)) + [45, 46, 47] + list(range(50, 59)))
@@ -202,45 +204,58 @@ def _number_value(value: object) -> float | None:
     return float(value)
 
 
-def _read_sheet(content: bytes) -> tuple[dict[int, str], dict[int, dict[int, tuple[object, bool]]], float]:
-    """Header texts by column, data cells by row and column, and the date epoch."""
+def _sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, tuple[object, bool]], dict[int, str], dt.datetime]]:
+    """Each filled data row in turn, as (row, cells by column, headers by column, date epoch).
+
+    A book without data rows yields its headers once, with row 0.
+    """
     book = _Book(content)
     headers: dict[int, str] = {}
-    rows: dict[int, dict[int, tuple[object, bool]]] = {}
+    now, cells = 0, {}
     for row, col, value, is_date in book.cells():
         if row == HEADER_ROW:
             text = value if isinstance(value, str) else shortest_number_text(float(value))
             if text.strip():
                 headers.setdefault(col, text.strip())
         elif row >= FIRST_DATA_ROW:
-            rows.setdefault(row, {})[col] = (value, is_date)
-    return headers, rows, book.epoch
-
-
-def decode_rows(path: str, content: bytes, columns: Sequence[str] = WORKBOOK_VALUE_COLUMNS) -> dict[str, list]:
-    """Columnar rows of one book's first sheet, from row 5 to its last filled row."""
-    headers, rows, epoch = _read_sheet(content)
-    by_name: dict[str, int] = {}
-    for col, name in sorted(headers.items()):
-        by_name.setdefault(name, col)
-    last = max(rows) if rows else FIRST_DATA_ROW - 1
-    out: dict[str, list] = {"path": [], "sheet_row": []}
-    for c in columns:
-        out[c] = []
-    for r in range(FIRST_DATA_ROW, last + 1):
-        cells = rows.get(r, {})
-        out["path"].append(path)
-        out["sheet_row"].append(r)
-        for c in columns:
-            idx = by_name.get(c)
-            cell = cells.get(idx) if idx is not None else None
-            if cell is None:
-                out[c].append(None)
-            elif c in NUMERIC_COLUMNS:
-                out[c].append(_number_value(cell[0]))
-            else:
-                out[c].append(_text_value(cell[0], cell[1], epoch))
-    return out
+            if row != now and cells:
+                yield now, cells, headers, book.epoch
+                cells = {}
+            now = row
+            cells[col] = (value, is_date)
+    yield now, cells, headers, book.epoch
+
+
+def decode_rows(
+    path: str, content: bytes, columns: Sequence[str] = WORKBOOK_VALUE_COLUMNS, batch_rows: int = BATCH_ROWS
+) -> Iterator[dict[str, list]]:
+    """Columnar rows of one book's first sheet, from row 5 to its last filled row.
+
+    They come in batches of ``batch_rows``, so a long sheet is never held whole.
+    """
+    names = ["path", "sheet_row", *columns]
+    out: dict[str, list] = {c: [] for c in names}
+    expected = FIRST_DATA_ROW
+    for row, cells, headers, epoch in _sheet_rows(content):
+        by_name = {name: col for col, name in sorted(headers.items(), reverse=True)}
+        for r in range(expected, row + 1):  # rows that the sheet leaves out are blank
+            found = cells if r == row else {}
+            out["path"].append(path)
+            out["sheet_row"].append(r)
+            for c in columns:
+                cell = found.get(by_name.get(c))
+                if cell is None:
+                    out[c].append(None)
+                elif c in NUMERIC_COLUMNS:
+                    out[c].append(_number_value(cell[0]))
+                else:
+                    out[c].append(_text_value(cell[0], cell[1], epoch))
+            if len(out["path"]) == batch_rows:
+                yield out
+                out = {c: [] for c in names}
+        expected = max(expected, row + 1)
+    if out["path"]:
+        yield out
 
 
 HEADER_FILL_SCHEMA = T.StructType(
@@ -252,26 +267,17 @@ HEADER_FILL_SCHEMA = T.StructType(
 )
 
 
-def decode_header_fill(path: str, content: bytes) -> dict[str, list]:
+def decode_header_fill(path: str, content: bytes) -> Iterator[dict[str, list]]:
     """Every non-blank header of one book with its number of non-NULL cells."""
-    headers, rows, epoch = _read_sheet(content)
-    out: dict[str, list] = {"path": [], "column_name": [], "non_null": []}
-    seen = set()
-    for col, name in sorted(headers.items()):
-        if name in seen:
-            continue
-        seen.add(name)
-        filled = 0
-        for cells in rows.values():
-            cell = cells.get(col)
-            if cell is None:
-                continue
-            value = _number_value(cell[0]) if name in NUMERIC_COLUMNS else _text_value(cell[0], cell[1], epoch)
-            filled += value is not None
-        out["path"].append(path)
-        out["column_name"].append(name)
-        out["non_null"].append(filled)
-    return out
+    filled: dict[int, int] = {}
+    headers: dict[int, str] = {}
+    for _, cells, headers, epoch in _sheet_rows(content):
+        for col, (value, is_date) in cells.items():
+            known = _number_value(value) if headers.get(col) in NUMERIC_COLUMNS else _text_value(value, is_date, epoch)
+            filled[col] = filled.get(col, 0) + (known is not None)
+    first = {name: col for col, name in sorted(headers.items(), reverse=True)}
+    names = sorted(first, key=first.get)
+    yield {"path": [path] * len(names), "column_name": names, "non_null": [filled.get(first[n], 0) for n in names]}
 
 
 def _arrow_schema(schema: T.StructType) -> pa.Schema:
@@ -292,8 +298,8 @@ def _per_book(decode, schema: T.StructType):
             paths = batch.column("path").to_pylist()
             contents = batch.column("content")
             for i, path in enumerate(paths):
-                columns = decode(path, contents[i].as_py())
-                yield pa.RecordBatch.from_pydict(columns, schema=arrow_schema)
+                for columns in decode(path, contents[i].as_py()):
+                    yield pa.RecordBatch.from_pydict(columns, schema=arrow_schema)
 
     return run
 

@@ -9,6 +9,7 @@ import datetime as dt
 import random
 import statistics
 
+import pytest
 from pyspark.sql import functions as F
 
 from haulmart.operators import analytics, learn
@@ -189,11 +190,40 @@ def test_material_group_repair_on_made_up_misspellings(spark):
     assert repaired["???"] == ("MUD", "material_code")
 
 
-def test_fleet_groups_settle_on_a_long_chain(spark):
-    # A made-up chain EX00 - T00 - EX01 - T01 - ... of 40 excavators in one month.
-    rows = []
-    for i in range(40):
-        rows.append({"operation_date": dt.date(2025, 3, 1), "excavator_code": f"EX{i:02d}", "truck_code": f"T{i:02d}"})
-        rows.append({"operation_date": dt.date(2025, 3, 2), "excavator_code": f"EX{i + 1:02d}", "truck_code": f"T{i:02d}"})
-    got = {r["group_id"] for r in analytics.fleet_groups(_silver(spark, rows), max_rounds=12).collect()}
-    assert got == {"EX00"}
+@pytest.mark.parametrize("order", ["descending", "shuffled"])
+def test_fleet_groups_settle_on_a_long_chain(spark, order):
+    # A made-up chain of 300 excavators in one month, each sharing a truck with the next.
+    codes = [0, *range(299, 0, -1)]
+    if order == "shuffled":
+        random.Random(5).shuffle(codes)
+    rows = [
+        {"operation_date": dt.date(2025, 3, 1), "excavator_code": f"EX{codes[i + k]:03d}", "truck_code": f"T{i:03d}"}
+        for i in range(299)
+        for k in (0, 1)
+    ]
+    groups = analytics.fleet_groups(_silver(spark, rows)).collect()
+    assert len(groups) == 599 and {r["group_id"] for r in groups} == {"EX000"}
+
+
+def test_volume_model_predicts_every_trip(spark):
+    rng = random.Random(6)
+    rows = [
+        {"truck_category": "OHT 100T", "material_group": "COAL", "hauling_distance_m": rng.uniform(500, 5000), "production_volume_bcm": 40 + rng.random()}
+        for _ in range(200)
+    ]
+    rows += [
+        {"truck_category": "OHT 100T", "material_group": "COAL", "hauling_distance_m": d, "production_volume_bcm": v}
+        for d, v in ((None, 41.0), (1000.0, None), (1000.0, 0.0), (-5.0, 40000.0), (None, None))
+    ]
+    got = learn.trip_volume_model(_silver(spark, rows)).collect()
+    assert len(got) == len(rows)
+    assert all(38 < r["predicted_volume_bcm"] < 43 for r in got)
+    assert sum(r["split"] == "none" for r in got) == 4
+    empty = learn.trip_volume_model(_silver(spark, rows[-1:])).collect()
+    assert [(r["predicted_volume_bcm"], r["split"]) for r in empty] == [(None, "none")]
+
+
+def test_trips_are_not_shuffled_by_truck_class(spark):
+    rows = [{"truck_category": "OHT 100T", "production_volume_bcm": float(v)} for v in range(1, 50)]
+    plan = analytics.volume_outliers(_silver(spark, rows))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(truck_category" not in plan

@@ -6,7 +6,7 @@ from haulmart.sources.jdbc import create_table_sql, merge_sql
 
 def test_create_table_has_types_and_primary_key():
     sql = create_table_sql(CONTRACTS["route_summary"])
-    assert sql.startswith("CREATE TABLE gold_route_summary (")
+    assert sql.startswith("CREATE TABLE IF NOT EXISTS gold_route_summary (")
     assert "material_group VARCHAR(50)" in sql
     assert "total_distance_m BIGINT" in sql
     assert "avg_hauling_distance_m DECIMAL(10,2)" in sql
