@@ -18,7 +18,7 @@ from haulmart.session import ensure_checkpoint_dir, new_work_dir
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that are very short or repetitive, or that the quality rules together reject."""
     judged = quality.with_quality(docs, features="_features", to="_quality")
-    return judged.where(~quality.base_failed("_features") & (F.col("_quality") > 0.5)).select(*docs.columns)
+    return judged.where(~quality.base_failed("_features") & (F.col("_quality") > quality.LEAST_QUALITY)).select(*docs.columns)
 
 
 def remove_shared_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 CLASSES = 64
 ROUNDS = 5
+ALONE = 0.1  # share of a transition's probability that ignores the class before
 BLOCK_BYTES = 16 << 20
 END = b""  # ends each text and stands before its first word; has number 0 in every block
 SIDE = CLASSES + 1  # contexts on one side of a word: the commonest words, and all others
@@ -292,8 +293,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     Scores are sums of log10 probabilities over the words and the end token.
     ``base_score`` is that of single words with one added to each count, and one
     word for all unseen ones. ``score`` is the model's; its transitions are
-    smoothed towards single classes such that, with no transition known, it
-    equals the base. Null texts are empty, repeated rows are scored and counted
+    smoothed towards single classes, which alone would give the base, so no word
+    scores more than one below it. Null texts are empty, repeated rows are scored and counted
     each, and an empty table gives no row.
     """
     blocks = _number_words(docs).checkpoint()
@@ -323,7 +324,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
         CLASSES,
     )
     alone = sizes.sum(axis=0) / sizes.sum()
-    smoothed = (followed + CLASSES * alone) / (followed.sum(axis=1, keepdims=True) + CLASSES)
+    counted = (followed + CLASSES * alone) / (followed.sum(axis=1, keepdims=True) + CLASSES)
+    smoothed = (1 - ALONE) * counted + ALONE * alone
     with np.errstate(divide="ignore"):  # classes without words never occur
         weights = np.log10(smoothed).ravel()
 

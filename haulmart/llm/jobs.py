@@ -85,7 +85,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id",
         *(f"quality_features.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
         failed.alias("base_failed"),
-        (~failed & (F.col("quality") > 0.5)).alias("kept"),
+        (~failed & (F.col("quality") > quality.LEAST_QUALITY)).alias("kept"),
         "quality",
     )
 

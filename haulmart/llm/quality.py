@@ -3,7 +3,7 @@
 Several rules each vote a document good or bad, or abstain. None is trusted
 alone: expectation-maximisation over the counted vote patterns of all documents
 estimates how often each rule votes which way for good and for bad documents, and
-a document is kept if it is more probably good than bad given all its votes.
+a document is rejected if, given all its votes, it is bad almost for certain.
 """
 
 from __future__ import annotations
@@ -16,8 +16,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 WINDOW = 5
 GOOD, BAD, ABSTAIN = 1, 0, 2
+FIRST_RATES = np.array([[0.25, 0.55, 0.2], [0.01, 0.89, 0.1]])  # by truth (bad, good) and vote (bad, good, abstain)
+PRIOR = 0.005
+LEAST_QUALITY = 0.01  # documents go only if 99 in 100 with their votes are bad
 FEATURES = [
-    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_letters", "n_upper", "n_shouts"
+    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_distinct_words", "n_letters", "n_upper", "n_shouts"
 ]
 _SPACES, _SYMBOLS = b" \t\n\v\f\r", b"#*$%&|<>"
 _CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -57,6 +60,7 @@ def measure(text: str | None) -> tuple:
         len(lines) - len(set(lines)),
         repeated_words(words),
         len(lines),
+        len(set(words)),
         len(data.translate(None, _NO_LETTERS)),
         count(_CAPITALS),
         count(b"!"),
@@ -86,7 +90,8 @@ def rule_votes(f: str) -> dict[str, Column]:
         "word_length": _vote(~per_word("word_chars").between(2, 15), per_word("word_chars").between(3, 10)),
         "capitals": _vote(col("n_upper") > 0.5 * col("n_letters"), col("n_upper") < 0.2 * col("n_letters")),
         "shouting": _vote(per_word("n_shouts") > 0.2, per_word("n_shouts") < 0.02),
-        "letters": _vote(col("n_letters") < 0.6 * col("word_chars"), col("n_letters") > 0.8 * col("word_chars")),
+        "letters": _vote(col("n_letters") < 0.85 * col("word_chars"), col("n_letters") > 0.9 * col("word_chars")),
+        "vocabulary": _vote(per_word("n_distinct_words") < 0.2, per_word("n_distinct_words") > 0.3),
     }
 
 
@@ -94,18 +99,21 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) ->
     """Estimate the share of good documents and each rule's vote rates.
 
     ``votes`` holds one pattern per row, ``counts`` how many documents show it.
-    Returns the share and rates[rule, truth, vote]. A rule is never taken to
+    Returns the share and rates[rule, truth, vote]. The rates start at
+    ``FIRST_RATES``, which also count as if seen in a ``PRIOR`` share of the
+    documents: kinds of bad text that never occur together would otherwise make
+    each other's rules look useless. A rule is never taken to
     vote bad more readily for good documents than for bad ones, which keeps the
     meaning of the two classes.
     """
     n_rules = votes.shape[1]
     shown = np.stack([votes == v for v in (BAD, GOOD, ABSTAIN)], axis=2).astype(float)
     share, rates = 0.8, np.empty((n_rules, 2, 3))
-    rates[:, BAD], rates[:, GOOD] = (0.4, 0.4, 0.2), (0.02, 0.88, 0.1)
+    rates[:] = FIRST_RATES
     for _ in range(rounds if counts.sum() else 0):
         good = posterior(votes, share, rates)
         for truth, weight in ((GOOD, counts * good), (BAD, counts * (1 - good))):
-            rates[:, truth] = np.einsum("p,pjv->jv", weight, shown) + 0.5
+            rates[:, truth] = np.einsum("p,pjv->jv", weight, shown) + PRIOR * counts.sum() * FIRST_RATES[truth]
             rates[:, truth] /= rates[:, truth].sum(axis=1, keepdims=True)
         turned = rates[:, BAD, BAD] < rates[:, GOOD, BAD]
         rates[turned, BAD] = rates[turned, GOOD] = rates[turned].mean(axis=1)

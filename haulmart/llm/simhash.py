@@ -69,7 +69,7 @@ def cell_masks(distance: int) -> list[int]:
 
 
 def links_within(members: np.ndarray, distance: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Links that connect all members which any chain of near members connects.
+    """Links that connect all members (unsigned) which any chain of near members connects.
 
     Each member found leaves the ones still sought, so a dense group takes
     about as many steps as it has members and yields one link for each.
@@ -120,12 +120,12 @@ def near_links(prints: DataFrame, distance: int, cell_members: int = CELL_MEMBER
             yield from _links(waiting[3], np.array([0, waiting.shape[1]]))
 
     def _links(members, bounds):
-        sizes, found = np.diff(bounds), []
+        members, sizes, found = members.view(np.uint64), np.diff(bounds), []
         for k in np.flatnonzero(sizes > 1):
             for one, near in links_within(members[bounds[k] : bounds[k + 1]], distance):
                 found.append((np.full(len(near), one), near))
         if found:
-            a, b = (np.concatenate(side) for side in zip(*found, strict=True))
+            a, b = (np.concatenate(side).view(np.int64) for side in zip(*found, strict=True))
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     ordered = dealt.repartition(partitions, *keys).sortWithinPartitions(*keys)
