@@ -218,6 +218,11 @@ def excavator_day_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return analytics.excavator_day_summary(clean_trips(_trips(spark, tables_dir)))
 
 
+def sampling_backlog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips awaiting their quality sample, and days to sample, per month and material code."""
+    return analytics.sampling_backlog(clean_trips(_trips(spark, tables_dir)))
+
+
 def approx_trucks_per_supervisor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct trucks and excavators per supervisor-day."""
     return analytics.approx_trucks_per_supervisor(clean_trips(_trips(spark, tables_dir)))

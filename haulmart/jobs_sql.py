@@ -306,6 +306,16 @@ EXCAVATOR_DAY_SUMMARY_SQL = (
     " FROM per LEFT JOIN day ON per.operation_date IS NOT DISTINCT FROM day.operation_date"
 )
 
+SAMPLING_BACKLOG_SQL = (
+    f"WITH {_SILVER_CTES} "
+    "SELECT CAST(date_trunc('month', operation_date) AS DATE) AS month, material_code, count(*) AS trips,"
+    " count(*) FILTER (WHERE sampling_status = 'PENDING') AS pending_trips,"
+    " sum(production_volume_bcm) FILTER (WHERE sampling_status = 'PENDING') AS pending_volume_bcm,"
+    " count(*) FILTER (WHERE sampling_status = 'SAMPLED') AS sampled_trips,"
+    " avg((epoch_us(CAST(sample_updated_at AS TIMESTAMP)) - epoch_us(CAST(operation_date AS TIMESTAMP))) / 86400000000.0)"
+    " FILTER (WHERE sampling_status = 'SAMPLED') AS avg_days_to_sample FROM silver GROUP BY 1, 2"
+)
+
 VOLUME_OUTLIER_TRIPS_SQL = (
     f"WITH {_SILVER_CTES}, "
     "pos AS (SELECT * FROM silver WHERE production_volume_bcm > 0), "

@@ -42,6 +42,24 @@ def excavator_day_summary(silver: DataFrame) -> DataFrame:
     )
 
 
+def sampling_backlog(silver: DataFrame) -> DataFrame:
+    """Per month and material code, trips that await their quality sample and how long samples take.
+
+    The time to sample runs from the start of the operation date, in days with
+    fractions, over sampled trips that have both times. NULL months and codes
+    form groups of their own.
+    """
+    pending, sampled = F.col("sampling_status") == "PENDING", F.col("sampling_status") == "SAMPLED"
+    micros = F.unix_micros("sample_updated_at") - F.unix_micros(F.col("operation_date").cast("timestamp"))
+    return silver.groupBy(F.trunc("operation_date", "month").alias("month"), "material_code").agg(
+        F.count("*").alias("trips"),
+        F.count_if(pending).alias("pending_trips"),
+        F.sum(F.when(pending, F.col("production_volume_bcm"))).alias("pending_volume_bcm"),
+        F.count_if(sampled).alias("sampled_trips"),
+        F.avg(F.when(sampled, micros / 86_400_000_000)).alias("avg_days_to_sample"),
+    )
+
+
 def approx_trucks_per_supervisor(silver: DataFrame, rsd: float = APPROX_DISTINCT_RSD) -> DataFrame:
     """Estimated distinct trucks and excavators per supervisor-day; trips exact."""
     return silver.groupBy("operation_date", "supervisor_name").agg(
