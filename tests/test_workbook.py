@@ -14,6 +14,7 @@ import pytest
 
 from haulmart.schema import TRIP_COLUMNS
 from haulmart.sources import workbook
+from haulmart.streaming import streams
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 
@@ -179,3 +180,26 @@ def test_books_read_from_files(spark):
     assert len(rows) == 2
     assert sorted(r["production_volume_bcm"] for r in rows) == [3.5, 10.0]
     assert all(r["path"].endswith("a.xlsx") for r in rows)
+
+
+def test_a_long_sheet_arrives_in_batches(spark, small_tables_dir):
+    book = spark.read.parquet(f"{small_tables_dir}/trip_workbooks.parquet").first()
+    whole = list(workbook.decode_rows(book["path"], bytes(book["content"])))
+    parts = list(workbook.decode_rows(book["path"], bytes(book["content"]), batch_rows=7))
+    assert len(whole) == 1 and len(parts) == -(-len(whole[0]["path"]) // 7) > 2
+    for name, values in whole[0].items():
+        assert [v for part in parts for v in part[name]] == values
+    assert whole[0]["sheet_row"] == list(range(5, 5 + len(whole[0]["path"])))  # blank rows included
+
+
+def test_workbook_files_land_once_as_they_arrive(spark, small_tables_dir, tmp_path):
+    books = spark.read.parquet(f"{small_tables_dir}/trip_workbooks.parquet").limit(2).collect()
+    folder, out = tmp_path / "exports", f"file://{tmp_path}/out"
+    folder.mkdir()
+    for k, book in enumerate(books):
+        (folder / f"{k}.xlsx").write_bytes(bytes(book["content"]))
+        streams.stream_workbook_files(spark, f"file://{folder}", out).awaitTermination()
+    landed = spark.read.parquet(f"{out}/rows/*")
+    files = workbook.read_workbook_files(spark, f"file://{folder}")
+    assert landed.count() == workbook.non_blank(workbook.workbook_rows(files)).count()
+    assert landed.select("path").distinct().count() == 2
