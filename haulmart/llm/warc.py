@@ -198,7 +198,9 @@ def write_archives(pages: DataFrame, folder: str, frame_bytes: int = FRAME_BYTES
 
 def read_archives(index: DataFrame) -> DataFrame:
     """Every record of the archives that an index names, read frame by frame."""
-    paths = index.select("path", "frame").distinct()
+    # A frame is a short row here but much work, so rows are dealt out by number, not by size.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    paths = index.select("path", "frame").distinct().repartition(tasks)
 
     def read(batches):
         schema = pa.schema(
