@@ -1,7 +1,7 @@
 """Runnable jobs over a folder of Parquet tables.
 
 Every job takes a ``SparkSession`` and the folder holding the input tables
-(``haul_trips.parquet``, ``trip_workbooks.parquet``,
+(``haul_trips.parquet``, ``trip_arrivals.parquet``, ``trip_workbooks.parquet``,
 ``dwh_equipment_performance.parquet``, ``dwh_route_summary.parquet``) and returns
 a DataFrame. Jobs whose purpose includes storing output (snapshots, warehouse
 versions) write under a fresh folder inside the cluster's shared checkpoint
@@ -16,7 +16,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulmart.operators import analytics, learn, quality
+from haulmart.operators import analytics, learn, quality, volumes
+from haulmart.operators.arrivals import late_trips, utc_date
 from haulmart.operators.clean import (
     column_fill_report,
     as_date,
@@ -38,7 +39,7 @@ from haulmart.operators.warehouse import (
     grouped_by_table_key,
     upsert,
 )
-from haulmart.plans import pipeline
+from haulmart.plans import incremental, pipeline
 from haulmart.schema import REQUIRED_COLUMNS, TRIP_COLUMNS, WORKBOOK_VALUE_COLUMNS
 from haulmart.session import new_work_dir
 from haulmart.sources import workbook
@@ -47,6 +48,7 @@ from haulmart.sources.lake import VersionedTable, read_snapshot, write_snapshot
 log = logging.getLogger(__name__)
 
 TRIPS = "haul_trips"
+ARRIVALS = "trip_arrivals"
 WORKBOOKS = "trip_workbooks"
 DWH_EQUIPMENT = "dwh_equipment_performance"
 DWH_ROUTE = "dwh_route_summary"
@@ -223,6 +225,30 @@ def sampling_backlog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.sampling_backlog(clean_trips(_trips(spark, tables_dir)))
 
 
+def area_volume_balance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume received, given and held by each pit, dump and stockpile, day by day."""
+    return volumes.area_volume_balance(clean_trips(_trips(spark, tables_dir)))
+
+
+def production_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected daily volume of each material group for the four weeks after the last recorded date."""
+    return volumes.production_forecast(clean_trips(_trips(spark, tables_dir)))
+
+
+def late_row_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips of each arriving file by how many days they come after trips of later dates."""
+    return late_trips(read_table(spark, tables_dir, ARRIVALS))
+
+
+def incremental_haul_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catch up with all landed trip files but the newest day's, then take in that day as a daily run does."""
+    arrivals = read_table(spark, tables_dir, ARRIVALS)
+    root = new_work_dir(spark, "incremental")
+    newest = arrivals.agg(F.max(utc_date("landed_at"))).first()[0]
+    incremental.take_in(arrivals.where(utc_date("landed_at") < F.lit(newest)), root)
+    return incremental.take_in(arrivals, root)
+
+
 def approx_trucks_per_supervisor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct trucks and excavators per supervisor-day."""
     return analytics.approx_trucks_per_supervisor(clean_trips(_trips(spark, tables_dir)))

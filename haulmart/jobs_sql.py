@@ -398,3 +398,13 @@ EXCAVATOR_MODEL_HISTORY_SQL = (
     " max(operation_date) AS last_date, count(*) AS trips FROM silver"
     " GROUP BY excavator_code, excavator_model"
 )
+
+AREA_VOLUME_BALANCE_SQL = (
+    f"WITH {_SILVER_CTES}, dated AS (SELECT * FROM silver WHERE operation_date IS NOT NULL"
+    " AND production_volume_bcm IS NOT NULL), moved AS ("
+    "SELECT dumping_area AS area, operation_date, production_volume_bcm AS received, 0.0::DOUBLE AS removed FROM dated"
+    " UNION ALL SELECT loading_area, operation_date, 0.0::DOUBLE, production_volume_bcm FROM dated),"
+    " daily AS (SELECT area, operation_date, sum(received) AS received_bcm, sum(removed) AS removed_bcm"
+    " FROM moved WHERE area IS NOT NULL GROUP BY ALL)"
+    " SELECT *, sum(received_bcm - removed_bcm) OVER (PARTITION BY area ORDER BY operation_date) AS balance_bcm FROM daily"
+)

@@ -6,6 +6,8 @@
 - ``quality``: repeat, parse-failure, model-conflict and reconciliation reports.
 - ``analytics``: utilisation, approximate fleet sizes, quantiles, outliers,
   connected fleets.
+- ``volumes``: balance of each area, forecast of each material group.
+- ``arrivals``: how late trips arrive.
 - ``warehouse``: table contracts, constraint reports, conform and keyed upsert.
 - ``learn``: models learned from the trips (volume regression, material group
   repair).

@@ -30,6 +30,7 @@ CASES = {
     "equipment_model_conflicts": (jobs.equipment_model_conflicts_job, jobs_sql.EQUIPMENT_MODEL_CONFLICTS_SQL),
     "excavator_day_summary": (jobs.excavator_day_summary_job, jobs_sql.EXCAVATOR_DAY_SUMMARY_SQL),
     "sampling_backlog": (jobs.sampling_backlog_job, jobs_sql.SAMPLING_BACKLOG_SQL),
+    "area_volume_balance": (jobs.area_volume_balance_job, jobs_sql.AREA_VOLUME_BALANCE_SQL),
     "volume_outlier_trips": (jobs.volume_outlier_trips_job, jobs_sql.VOLUME_OUTLIER_TRIPS_SQL),
     "conform_shift_production": (jobs.conform_shift_production_job, jobs_sql.CONFORM_SHIFT_PRODUCTION_SQL),
     "conform_daily_production": (jobs.conform_daily_production_job, jobs_sql.CONFORM_DAILY_PRODUCTION_SQL),
