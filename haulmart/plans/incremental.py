@@ -2,19 +2,19 @@
 
 ``take_in`` adds the lines of all run dates that it has not seen yet. Under
 ``root`` it keeps the distinct raw lines (bronze), silver trips by month,
-rejected trips, the five marts by operation date, and a log with one row per run
-date. Each call writes to folders named after its first new run date, and the
-log last, so a call that stopped part-way is repeated over its own output.
+rejected trips, the five marts, and a log with one row per run date. Each call
+writes to folders named after its first new run date, and the log last, so a
+call that stopped part-way is repeated over its own output.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulmart.operators.arrivals import utc_date
 from haulmart.operators.marts import MARTS, build_mart
-from haulmart.schema import TRIP_COLUMNS
+from haulmart.schema import SILVER_TRIP_SCHEMA, TRIP_COLUMNS
 from haulmart.sources.lake import VersionedTable, read_run_dates, read_snapshot, snapshot_path, table_path, write_snapshot
 from haulmart.streaming.streams import ROW_KEY, clean_arrivals, row_key
 
@@ -26,13 +26,12 @@ RUNS = (
 
 def read_silver(spark: SparkSession, root: str) -> DataFrame:
     """All silver trips taken in so far."""
-    return spark.read.parquet(table_path(root, "silver", "trips")).select(*TRIP_COLUMNS)
+    return spark.read.schema(SILVER_TRIP_SCHEMA).parquet(table_path(root, "silver", "trips")).select(*TRIP_COLUMNS)
 
 
 def read_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One of the five marts as last refreshed."""
-    mart = spark.read.parquet(table_path(root, "gold", name))
-    return mart.withColumn("operation_date", F.col("operation_date").cast("date")).select(*MARTS[name].columns)
+    return spark.read.parquet(table_path(root, "gold", name)).select(*MARTS[name].columns)
 
 
 def _new_rows(spark: SparkSession, root: str, batch: str) -> DataFrame:
@@ -44,17 +43,32 @@ def _new_rows(spark: SparkSession, root: str, batch: str) -> DataFrame:
     return arrived.join(known, ROW_KEY, "left_anti").drop(ROW_KEY)
 
 
-def _refresh_marts(spark: SparkSession, root: str, added: DataFrame) -> None:
-    """Rebuild the marts of the operation dates that ``added`` touches, and replace only these."""
-    touched = added.select(MONTH, "operation_date").distinct()
+def _month() -> Column:
+    return F.coalesce(F.date_format("operation_date", "yyyy-MM"), F.lit("none"))
+
+
+def _refresh_marts(spark: SparkSession, root: str, added: DataFrame, first: bool) -> None:
+    """Rebuild the marts for the operation dates that ``added`` touches; other dates keep their rows.
+
+    Silver and marts are stored by month, so only the touched months are read and replaced.
+    """
+    touched = added.select(MONTH, F.col("operation_date").alias("_date")).distinct()
     months = [row[0] for row in touched.select(MONTH).distinct().collect()]  # as many as the calendar has
-    silver = spark.read.parquet(table_path(root, "silver", "trips")).where(F.col(MONTH).isin(months))
-    dates = touched.select(F.col("operation_date").alias("_date"))
-    rows = silver.join(dates, F.col("operation_date").eqNullSafe(F.col("_date")), "left_semi")
+    if not months:
+        return
+
+    def in_months(table: DataFrame, how: str) -> DataFrame:
+        dates = touched.select("_date")
+        return table.where(F.col(MONTH).isin(months)).join(dates, F.col("operation_date").eqNullSafe(F.col("_date")), how)
+
+    rows = in_months(spark.read.parquet(table_path(root, "silver", "trips")), "left_semi")
     for name, spec in MARTS.items():
-        mart = build_mart(rows, spec).repartition("operation_date")
-        writer = mart.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("operation_date").parquet(table_path(root, "gold", name))
+        path = table_path(root, "gold", name)
+        mart = build_mart(rows, spec).withColumn(MONTH, _month())
+        if not first:
+            mart = mart.unionByName(in_months(spark.read.parquet(path), "left_anti"))
+        writer = mart.repartition(MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(MONTH).parquet(path)
 
 
 def take_in(arrivals: DataFrame, root: str) -> DataFrame:
@@ -70,7 +84,7 @@ def take_in(arrivals: DataFrame, root: str) -> DataFrame:
     log = VersionedTable(spark, f"{root}/runs")
     runs = log.read() if log.exists() else spark.createDataFrame([], RUNS)
     lines = arrivals.select(utc_date("landed_at").alias("run_date"), *TRIP_COLUMNS)
-    last = runs.agg(F.max("run_date")).first()[0]
+    last, added_before = runs.agg(F.max("run_date"), F.sum("rows_added")).first()
     if last is not None:
         lines = lines.where(F.col("run_date") > F.lit(last))
     first = lines.agg(F.min("run_date")).first()[0]
@@ -82,10 +96,10 @@ def take_in(arrivals: DataFrame, root: str) -> DataFrame:
     write_snapshot(distinct.withColumn(ROW_KEY, row_key()), root, "bronze", "arrivals", batch)
     silver, rejected = clean_arrivals(_new_rows(spark, root, batch))
     write_snapshot(rejected, root, "silver", "trip_rejects", batch)
-    by_month = silver.withColumn(MONTH, F.coalesce(F.date_format("operation_date", "yyyy-MM"), F.lit("none")))
+    by_month = silver.withColumn(MONTH, _month())
     by_month.write.mode("overwrite").partitionBy(MONTH).parquet(snapshot_path(root, "silver", "trips", batch))
     added = spark.read.schema(by_month.schema).parquet(snapshot_path(root, "silver", "trips", batch))
-    _refresh_marts(spark, root, added)
+    _refresh_marts(spark, root, added, first=not added_before)
 
     dates = F.count_distinct("operation_date") + F.max(F.col("operation_date").isNull().cast("int"))
     n_added = added.groupBy(F.col("landed_on").alias("run_date")).agg(F.count("*").alias("rows_added"), dates.alias("dates_refreshed"))

@@ -136,7 +136,7 @@ def test_incremental_runs_end_where_one_run_does(spark):
 def test_incremental_run_repeats_a_call_that_stopped(spark, monkeypatch):
     every, root = _arrivals(spark, _landed_trips()), new_work_dir(spark, "test-incremental")
 
-    def fail(*_):
+    def fail(*_, **__):
         raise OSError("disk gone")
 
     with monkeypatch.context() as broken:
@@ -148,5 +148,15 @@ def test_incremental_run_repeats_a_call_that_stopped(spark, monkeypatch):
     _same(incremental.read_silver(spark, root), clean_trips(every.select(*TRIP_COLUMNS)))
 
 
+def test_incremental_run_after_a_day_of_rejected_trips_only(spark):
+    trip = {"operation_date": "2026-02-27", "production_volume_bcm": -1.0}
+    lines = [("f1", 1, dt.datetime(2026, 3, 1), trip), ("f2", 1, dt.datetime(2026, 3, 2), trip | {"production_volume_bcm": 2.0})]
+    root = new_work_dir(spark, "test-incremental")
+    assert [tuple(r)[1:] for r in incremental.take_in(_arrivals(spark, lines[:1]), root).collect()] == [(1, 0, 1, 0, 0)]
+    assert incremental.read_silver(spark, root).count() == 0
+    incremental.take_in(_arrivals(spark, lines), root)
+    assert incremental.read_mart(spark, root, "daily_production").count() == 1
+
+
 def test_incremental_run_without_lines(spark):
     assert incremental.take_in(_arrivals(spark, []), new_work_dir(spark, "test-incremental")).collect() == []
