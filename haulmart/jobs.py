@@ -458,11 +458,9 @@ def drop_empty_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def workbook_lineage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each non-blank landed row tied to its file, sheet row, file time and content hash."""
     books = read_table(spark, tables_dir, WORKBOOKS)
-    rows = workbook.non_blank(workbook.workbook_rows(workbook.spread_books(books)))
+    rows = workbook.non_blank(workbook.workbook_rows(workbook.spread_books(books), hashed=True))
     files = books.select("path", "modification_time")
-    return rows.join(files, "path").select(
-        "path", "sheet_row", "modification_time", workbook.row_hash().alias("row_hash")
-    )
+    return rows.join(files, "path").select("path", "sheet_row", "modification_time", "row_hash")
 
 
 def schema_drift_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:

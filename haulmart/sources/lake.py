@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from haulmart.functions import nanos_to_timestamp
+from haulmart.sources.retention import StoredCopies
 
 RUN_DATE_COLUMN = "dt"
 
@@ -29,14 +31,18 @@ def snapshot_path(root: str, layer: str, table: str, ds: str) -> str:
     return f"{table_path(root, layer, table)}/{RUN_DATE_COLUMN}={ds}"
 
 
-def write_snapshot(df: DataFrame, root: str, layer: str, table: str, ds: str) -> str:
+def write_snapshot(df: DataFrame, root: str, layer: str, table: str, ds: str, copies: StoredCopies | None = None) -> str:
     """Write ``df`` as the snapshot of run date ``ds``, replacing only that date.
 
     The overwrite is static on the ``dt=<ds>`` directory itself. (A dynamic
     partition overwrite of an empty frame would leave the old files in place.)
+    ``copies`` takes note of a new run date, so that it can be removed when outdated.
     """
     path = snapshot_path(root, layer, table, ds)
-    df.write.mode("overwrite").parquet(path)
+    with copies.writing(path) if copies else nullcontext():
+        df.write.mode("overwrite").parquet(path)
+    if copies:
+        copies.add(table, ds, path)
     return path
 
 
@@ -94,12 +100,14 @@ class VersionedTable:
     ``<root>/_commits`` after its data is fully written. Readers see the latest
     committed version, so a failed write leaves the previous version current,
     and the version being read is never the one being written. One writer at
-    a time is assumed.
+    a time is assumed. Old versions stay, unless ``copies`` is given and asked
+    to remove those of this run.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, copies: StoredCopies | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.copies = copies
         self._known: str | None = None
 
     @property
@@ -143,12 +151,16 @@ class VersionedTable:
         Versions are numbered from the one before, so no clock decides which is newest.
         """
         before = self.current_version()
-        number = int(before.split("-")[0]) + 1 if before else 0
+        number = int(before.split("-")[0]) + 1 if before else 1
         version = f"{number:020d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(f"{self.root}/v={version}")
+        path = f"{self.root}/v={version}"
+        with self.copies.writing(path) if self.copies else nullcontext():
+            df.write.mode("errorifexists").parquet(path)
         record = self.spark.createDataFrame(
             [(version, list(key))], "version string, key array<string>"
         )
         record.coalesce(1).write.mode("append").parquet(self._commits)
         self._known = version
+        if self.copies:
+            self.copies.add(self.root.rsplit("/", 1)[-1], number, path)
         return version

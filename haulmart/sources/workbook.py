@@ -29,13 +29,12 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator, Sequence
+from functools import partial
 from xml.etree import ElementTree as ET
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from haulmart.schema import NUMERIC_COLUMNS, WORKBOOK_ROW_SCHEMA, WORKBOOK_VALUE_COLUMNS
@@ -227,13 +226,17 @@ def _sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, tuple[object, b
 
 
 def decode_rows(
-    path: str, content: bytes, columns: Sequence[str] = WORKBOOK_VALUE_COLUMNS, batch_rows: int = BATCH_ROWS
+    path: str,
+    content: bytes,
+    columns: Sequence[str] = WORKBOOK_VALUE_COLUMNS,
+    batch_rows: int = BATCH_ROWS,
+    hashed: bool = False,
 ) -> Iterator[dict[str, list]]:
     """Columnar rows of one book's first sheet, from row 5 to its last filled row.
 
     They come in batches of ``batch_rows``, so a long sheet is never held whole.
     """
-    names = ["path", "sheet_row", *columns]
+    names = ["path", "sheet_row", *columns, *(["row_hash"] if hashed else [])]
     out: dict[str, list] = {c: [] for c in names}
     expected = FIRST_DATA_ROW
     for row, cells, headers, epoch in _sheet_rows(content):
@@ -250,6 +253,8 @@ def decode_rows(
                     out[c].append(_number_value(cell[0]))
                 else:
                     out[c].append(_text_value(cell[0], cell[1], epoch))
+            if hashed:
+                out["row_hash"].append(row_hash([out[c][-1] for c in columns]))
             if len(out["path"]) == batch_rows:
                 yield out
                 out = {c: [] for c in names}
@@ -314,16 +319,17 @@ def spread_books(books: DataFrame, partitions: int | None = None) -> DataFrame:
     return books.repartition(n)
 
 
-def workbook_rows(books: DataFrame) -> DataFrame:
+def workbook_rows(books: DataFrame, hashed: bool = False) -> DataFrame:
     """Decode every book's first sheet into one row per sheet row from row 5.
 
     ``books`` has ``path`` and ``content`` columns (as the ``binaryFile`` source
     gives). The result has ``path``, ``sheet_row``, the 18 trip columns and
     ``checker``; blank rows are kept, so (path, sheet_row) identifies a row.
+    ``hashed`` adds the ``row_hash`` of the values.
     """
-    return books.select("path", "content").mapInArrow(
-        _per_book(decode_rows, WORKBOOK_ROW_SCHEMA), WORKBOOK_ROW_SCHEMA
-    )
+    extra = [T.StructField("row_hash", T.StringType(), False)] if hashed else []
+    schema = T.StructType([*WORKBOOK_ROW_SCHEMA.fields, *extra])
+    return books.select("path", "content").mapInArrow(_per_book(partial(decode_rows, hashed=hashed), schema), schema)
 
 
 def header_fill(books: DataFrame) -> DataFrame:
@@ -347,26 +353,7 @@ def non_blank(rows: DataFrame, columns: Sequence[str] = WORKBOOK_VALUE_COLUMNS)
     return rows.dropna(how="all", subset=[c for c in columns if c in rows.columns])
 
 
-def row_hash(columns: Sequence[str] = WORKBOOK_VALUE_COLUMNS):
-    """SHA-256 (lower-case hex) of the value columns joined by tab, NULL as \\N.
-
-    Numbers are written as their shortest decimal text. Runs as a vectorised
-    pandas UDF: one call per Arrow batch.
-    """
-
-    @F.pandas_udf(T.StringType())
-    def _hash(values: pd.DataFrame) -> pd.Series:
-        def one(row) -> str:
-            parts = []
-            for v in row:
-                if v is None or (isinstance(v, float) and v != v):
-                    parts.append("\\N")
-                elif isinstance(v, float):
-                    parts.append(shortest_number_text(v))
-                else:
-                    parts.append(str(v))
-            return hashlib.sha256("\t".join(parts).encode("utf-8")).hexdigest()
-
-        return pd.Series([one(r) for r in values.itertuples(index=False, name=None)])
-
-    return _hash(F.struct(*[F.col(c) for c in columns]))
+def row_hash(values: Sequence[str | float | None]) -> str:
+    """SHA-256 (lower-case hex) of a row's values joined by tab: NULL as \\N, numbers as their shortest decimal text."""
+    texts = ("\\N" if v is None or v != v else v if isinstance(v, str) else shortest_number_text(v) for v in values)
+    return hashlib.sha256("\t".join(texts).encode("utf-8")).hexdigest()

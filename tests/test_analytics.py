@@ -12,9 +12,10 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from haulmart import jobs
 from haulmart.operators import analytics, learn
 from haulmart.operators.clean import clean_trips
-from haulmart.schema import SILVER_TRIP_SCHEMA, TRIP_COLUMNS
+from haulmart.schema import RAW_TRIP_SCHEMA, SILVER_TRIP_SCHEMA, TRIP_COLUMNS
 
 
 def _silver(spark, rows):
@@ -227,3 +228,16 @@ def test_trips_are_not_shuffled_by_truck_class(spark):
     rows = [{"truck_category": "OHT 100T", "production_volume_bcm": float(v)} for v in range(1, 50)]
     plan = analytics.volume_outliers(_silver(spark, rows))._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "hashpartitioning(truck_category" not in plan
+
+
+def test_code_and_group_matrix_counts_trips_under_repaired_groups(spark, tmp_path):
+    trips = [("C1", "COAL"), ("C1", "coal "), ("C1", "OVERBURDN"), ("C2", "TOPSOIL"), (None, "COAL")]
+    rows = [
+        tuple({"material_code": code, "material_group": group, "driver_name": f"D{k}", "production_volume_bcm": 5.0}.get(c) for c in TRIP_COLUMNS)
+        for k, (code, group) in enumerate(trips)
+    ]
+    spark.createDataFrame(rows, RAW_TRIP_SCHEMA).write.parquet(f"file://{tmp_path}/haul_trips.parquet")
+    matrix = jobs.material_code_group_matrix_job(spark, f"file://{tmp_path}").collect()
+    assert {(r["material_code"], r["repaired_group"]): r["trips"] for r in matrix} == {
+        ("C1", "COAL"): 2, ("C1", "OVERBURDEN"): 1, ("C2", "TOPSOIL"): 1, (None, "COAL"): 1
+    }

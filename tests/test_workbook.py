@@ -6,12 +6,14 @@ The trip values are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import io
 import zipfile
 from xml.sax.saxutils import escape
 
 import pytest
 
+from haulmart import jobs
 from haulmart.schema import TRIP_COLUMNS
 from haulmart.sources import workbook
 from haulmart.streaming import streams
@@ -156,12 +158,77 @@ def test_blank_rows_columns_and_drift(spark):
     assert filled["sampling_status"] == 0
 
 
-def test_row_hash_is_sha256_of_tab_joined_values(spark):
-    import hashlib
+def test_row_hash_is_sha256_of_tab_joined_values():
+    assert workbook.row_hash(["a", None, 4399.0]) == hashlib.sha256("a\t\\N\t4399".encode()).hexdigest()
 
-    df = spark.createDataFrame([("a", None, 4399.0)], "x string, y string, z double")
-    got = df.select(workbook.row_hash(["x", "y", "z"])).first()[0]
-    assert got == hashlib.sha256("a\t\\N\t4399".encode()).hexdigest()
+
+@pytest.fixture(scope="module")
+def exports_dir(spark, tmp_path_factory, small_tables_dir):
+    """Two exports made up for the test: one without remarks, one with them empty and a checker."""
+    trip = dict(zip(HEADERS, _trip("2026-06-01", volume=4399.0), strict=True))
+    del trip["remarks"]
+    first = make_book(list(trip), [list(trip.values())])
+    second = make_book(
+        [*HEADERS, "checker"],
+        [[*_trip("2026-06-02", remarks=None), "x"], [*_trip("2026-06-02", volume=-2.0, remarks=None), None]],
+        blank_rows=(6,),
+    )
+    folder = f"file://{tmp_path_factory.mktemp('exports')}"
+    _books_frame(spark, [("a.xlsx", first), ("b.xlsx", second)]).write.parquet(f"{folder}/trip_workbooks.parquet")
+    for name in (jobs.DWH_EQUIPMENT, jobs.DWH_ROUTE):
+        jobs.read_table(spark, small_tables_dir, name).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_column_report_counts_values_of_all_books(spark, exports_dir):
+    report = {r["column_name"]: (r["kept"], r["non_null"]) for r in jobs.drop_empty_columns_job(spark, exports_dir).collect()}
+    assert set(report) == {*HEADERS, "checker"}
+    assert report["remarks"] == report["material_code"] == (False, 0)
+    assert report["checker"] == (True, 1) and report["operation_date"] == (True, 3)
+
+
+def test_schema_drift_of_each_book(spark, exports_dir):
+    rows = jobs.schema_drift_report_job(spark, exports_dir).collect()
+    report = {(r["path"], r["column_name"]): (r["status"], r["non_null"]) for r in rows}
+    assert len(rows) == len(report) == 2 * len(HEADERS) + 1
+    assert report["a.xlsx", "remarks"] == ("missing", 0)
+    assert report["b.xlsx", "remarks"] == ("empty", 0)
+    assert report["b.xlsx", "checker"] == ("extra", 1)
+    assert report["b.xlsx", "operation_date"] == ("ok", 2)
+
+
+def test_lineage_names_file_row_time_and_content(spark, exports_dir):
+    rows = {(r["path"], r["sheet_row"]): r for r in jobs.workbook_lineage_job(spark, exports_dir).collect()}
+    assert sorted(rows) == [("a.xlsx", 5), ("b.xlsx", 5), ("b.xlsx", 7)]
+    trip = dict(zip(HEADERS, _trip("2026-06-01"), strict=True)) | {
+        "production_volume_bcm": "4399", "hauling_distance_m": "1000", "remarks": None, "checker": None
+    }
+    content = "\t".join("\\N" if v is None else v for v in trip.values())
+    assert rows["a.xlsx", 5]["row_hash"] == hashlib.sha256(content.encode()).hexdigest()
+    assert rows["a.xlsx", 5]["modification_time"] == dt.datetime(2026, 6, 2)
+    assert len({r["row_hash"] for r in rows.values()}) == 3
+
+
+def test_missing_columns_come_back_but_required_ones_must_be_there(spark, exports_dir, tmp_path):
+    restored = jobs.restore_missing_columns_job(spark, exports_dir)
+    assert restored.columns == ["path", "sheet_row", *TRIP_COLUMNS]
+    assert {(r["path"], r["sheet_row"], r["remarks"]) for r in restored.collect()} == {
+        ("a.xlsx", 5, None), ("b.xlsx", 5, None), ("b.xlsx", 7, None)
+    }
+    bare = make_book(HEADERS, [_trip("2026-06-01", volume=None)])
+    _books_frame(spark, [("c.xlsx", bare)]).write.parquet(f"file://{tmp_path}/trip_workbooks.parquet")
+    with pytest.raises(ValueError, match="c.xlsx"):
+        jobs.restore_missing_columns_job(spark, f"file://{tmp_path}")
+
+
+def test_backfill_gives_every_run_date_the_same_snapshot(spark, exports_dir):
+    dates = ["2026-01-01", "2026-01-03"]
+    rows = jobs.backfill_run_dates_job(spark, exports_dir, dates).collect()
+    first, second = ({r["stage"]: r["rows"] for r in rows if r["run_date"].isoformat() == d} for d in dates)
+    assert first == second and len(rows) == 2 * len(first)
+    assert {s: first[s] for s in ("workbook_rows", "bronze", "rejected", "silver")} == {
+        "workbook_rows": 4, "bronze": 3, "rejected": 1, "silver": 2
+    }
 
 
 def test_books_read_from_files(spark):
