@@ -1,9 +1,10 @@
 """Removal of passages that many documents share, by content-defined chunks of lines.
 
-A rolling hash over the hashes of neighbouring lines decides where a chunk of
-lines ends, so the same passage is cut at the same lines wherever it stands. A
-long line is a chunk of its own. Chunks that occur again anywhere in the table
-are compared byte by byte and removed, except where they occur first.
+A rolling hash over each two neighbouring lines is looked up among those of the
+whole table. A chunk to remove is a run of lines whose hashes have all occurred
+before, so it begins and ends where the shared passage does, whatever stands
+around it. A long line is looked up on its own too. Where hashes agree, the lines
+are compared byte by byte.
 
 Everything is built from DataFrame functions and runs in the JVM.
 """
@@ -14,75 +15,90 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def chunk_lines(text: Column, long_line: int, lines_per_chunk: int) -> Column:
-    """The text's chunks, in order, as an array of structs (chunk, n_lines).
+def _once(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once per row however often it is named."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
-    A chunk ends after a line if the hash over the hashes of that line and the one
-    before says so, on average once in ``lines_per_chunk`` lines, and on both
-    sides of a line of at least ``long_line`` characters. Joined by line feeds,
-    the chunks are the text.
-    """
-    lines = F.split(text, "\n", -1)
-    hashed = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("hash"), (F.length(line) >= long_line).alias("long")))
 
-    def ends(lines_: Column, i: Column) -> Column:
-        """Whether a chunk ends after line ``i``, counted from one."""
-        here, last = F.element_at(lines_, i), F.size(lines_)
-        before = F.element_at(lines_, F.greatest(i - 1, F.lit(1)))
-        after = F.element_at(lines_, F.least(i + 1, last))
-        rolled = F.pmod(F.xxhash64(before["hash"], here["hash"]), F.lit(lines_per_chunk)) == 0
-        return (i == last) | here["long"] | after["long"] | rolled
+def line_windows(text: Column, long_line: int) -> Column:
+    """All that is looked up of a text, as an array of structs (line, after, place, n_lines).
+
+    These are each two neighbouring lines, and each line of at least ``long_line``
+    characters, which has its own hash twice. Two blank lines are no passage, and
+    two long ones are looked up one by one.
+    """
+    lines = F.transform(
+        F.split(text, "\n", -1),
+        lambda line: F.struct(
+            F.xxhash64(line).alias("hash"), (F.length(line) >= long_line).alias("long"), (F.trim(line) == "").alias("blank")
+        ),
+    )
 
-    # Each `transform` over one array names that array once, so it is computed once per text.
-    once = lambda value, use: F.element_at(F.transform(F.array(value), use), 1)
-    cuts = once(hashed, lambda h: F.filter(F.sequence(F.lit(1), F.size(h)), lambda i: ends(h, i)))
+    def window(line: Column, after: Column, place: Column, n_lines: int, counts: Column) -> Column:
+        found = F.struct(line["hash"].alias("line"), after["hash"].alias("after"), place.alias("place"), F.lit(n_lines).alias("n_lines"))
+        return F.when(counts, found)
 
-    def chunks(lines_: Column, cuts_: Column) -> Column:
-        def chunk(end: Column, k: Column) -> Column:
-            start = F.when(k == 0, 0).otherwise(F.element_at(cuts_, F.greatest(k, F.lit(1))))
-            return F.struct(F.array_join(F.slice(lines_, start + 1, end - start), "\n").alias("chunk"), (end - start).alias("n_lines"))
+    def windows(all_lines: Column) -> Column:
+        def pair(line: Column, i: Column) -> Column:
+            after = F.get(all_lines, i + 1)
+            counts = after.isNotNull() & ~(line["long"] & after["long"]) & ~(line["blank"] & after["blank"])
+            return window(line, after, i, 2, counts)
 
-        return F.transform(cuts_, chunk)
+        alone = F.transform(all_lines, lambda line, i: window(line, line, i, 1, line["long"]))
+        return F.array_compact(F.concat(alone, F.transform(all_lines, pair)))
 
-    return once(F.struct(lines.alias("lines"), cuts.alias("cuts")), lambda both: chunks(both["lines"], both["cuts"]))
+    return _once(lines, windows)
 
 
-def remove_repeated_chunks(
-    docs: DataFrame, long_line: int = 200, lines_per_chunk: int = 3, removed: str = "removed_lines"
-) -> DataFrame:
-    """Remove repeated chunks of several lines, or of one long line, from all texts.
+def remove_repeated_chunks(docs: DataFrame, long_line: int = 200, removed: str = "removed_lines") -> DataFrame:
+    """Remove repeated passages of two or more lines, or of one long line, from all texts.
 
-    The first occurrence, by doc_id and place, stays. All columns are kept; the
-    text changes, and the number of lines removed is added under the name ``removed``. Rows that are equal in doc_id
+    The first occurrence, by doc_id and place, stays, so each line that goes is
+    still found earlier. All columns are kept; the text changes, and the number of
+    lines removed is added under the name ``removed``. Rows that are equal in doc_id
     and text count as one document, so both keep what either keeps. A row without
     an id comes before all others. Null texts stay null, and a text may become
     empty. An empty table stays empty.
     """
-    chunks = chunk_lines(F.col("text"), long_line, lines_per_chunk)
-    row = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash")).alias("row")
-    placed = docs.where(F.col("text").isNotNull()).select(row, F.posexplode(chunks).alias("place", "c"))
-    eligible = placed.where((F.col("c.n_lines") > 1) | (F.length("c.chunk") >= long_line)).select(
-        "row", "place", F.xxhash64("c.chunk").alias("key"), "c.chunk", "c.n_lines"
-    )
+    row = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    keyed = docs.withColumn("_row", row)
+    lines = F.split("text", "\n", -1)
+    windows = docs.where(F.col("text").isNotNull()).select(row.alias("row"), F.inline(line_windows(F.col("text"), long_line)))
+    key = ["line", "after"]
+    repeated = windows.groupBy(key).count().where("count > 1").select(key)
+    found = windows.join(repeated, key).checkpoint()
+
+    def places(start: Column) -> Column:
+        return F.explode(F.sequence(start, F.col("place") + F.col("n_lines") - 1)).alias("place")
+
+    # Bytes are compared only where hashes agree: lines of one hash that differ are left alone.
+    marked = found.select("row", places(F.col("place"))).groupBy("row").agg(F.collect_set("place").alias("places"))
+    chosen = _once(lines, lambda all_lines: F.transform("places", lambda k: F.get(all_lines, k)))
+    texts = keyed.join(marked, F.col("_row") == F.col("row")).select(F.explode(chosen).alias("text"))
+    compared = texts.groupBy(F.xxhash64("text").alias("hash")).agg(F.min("text").alias("low"), F.max("text").alias("high"))
+    differing = compared.where("low != high").agg(F.collect_set("hash").alias("differing"))
+
     at = F.struct("row", "place")
-    occurrences = eligible.groupBy("key").agg(F.min(at).alias("first"), F.max(at).alias("last"))
-    repeated = occurrences.where("first != last").drop("last")
-    # Bytes are fetched and compared only where hashes agree.
-    candidates = eligible.join(repeated, "key").withColumn("is_first", at == F.col("first")).drop("first").checkpoint()
-    firsts = candidates.where("is_first").groupBy("key").agg(F.first("chunk").alias("first_chunk"))
+    firsts = found.groupBy(key).agg(F.min(at).alias("first"))
+    # A passage may overlap its own first occurrence, as in a run of equal lines; that one stays whole.
+    first_end = F.when(F.col("row") == F.col("first.row"), F.col("first.place") + F.col("n_lines")).otherwise(0)
     repeats = (
-        candidates.where("not is_first")
-        .join(firsts, "key")
-        .where("chunk = first_chunk")
+        found.join(firsts, key)
+        .where(at != F.col("first"))
+        .crossJoin(F.broadcast(differing))
+        .where(~F.array_contains("differing", F.col("line")) & ~F.array_contains("differing", F.col("after")))
+        .select("row", places(F.greatest("place", first_end)))
         .groupBy("row")
-        .agg(F.collect_set("place").alias("_places"), F.sum("n_lines").alias("_n_removed"))
+        .agg(F.collect_set("place").alias("_places"))
     )
 
-    def without(parts: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "_places")
-        return F.array_join(F.transform(kept, lambda k: F.element_at(parts, k + 1)["chunk"]), "\n")
+    def without(all_lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "_places")
+        return F.array_join(F.transform(kept, lambda k: F.get(all_lines, k)), "\n")
 
-    cleaned = F.when(F.col("_places").isNull(), F.col("text")).otherwise(F.element_at(F.transform(F.array(chunks), without), 1))
-    joined = docs.withColumn("_row", row).join(repeats, F.col("_row") == F.col("row"), "left")
-    columns = [cleaned.alias(c) if c == "text" else F.col(c) for c in docs.columns]
-    return joined.select(*columns, F.coalesce("_n_removed", F.lit(0)).cast("long").alias(removed))
+    cleaned = F.when(F.col("_places").isNull(), F.col("text")).otherwise(_once(lines, without))
+    joined = keyed.join(repeats, F.col("_row") == F.col("row"), "left")
+    # The id is taken from the key, so that both joins can read the same shuffled texts.
+    values = {"text": cleaned, "doc_id": F.col("_row.id")}
+    columns = [values.get(c, F.col(c)).alias(c) for c in docs.columns]
+    return joined.select(*columns, F.coalesce(F.size("_places"), F.lit(0)).cast("long").alias(removed))

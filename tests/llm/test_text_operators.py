@@ -204,6 +204,28 @@ def test_shared_passages_go_but_for_the_first(spark):
     assert "Python" not in line_dedup.remove_repeated_chunks(docs)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_short_passages_go_whole_whatever_stands_around_them(spark):
+    rng = random.Random(11)
+    line = lambda: " ".join("".join(rng.choices("abcdefg", k=5)) for _ in range(6))
+    passages = [[line() for _ in range(n)] for n in (2, 3, 4, 4, 6, 10) for _ in range(5)]
+    texts, expected = [], []
+    for passage in passages:
+        first, others = ["", *passage, line()], [[line(), ""], [line()], []]
+        texts.append("\n".join(first))
+        expected.append(texts[-1])
+        for around in others:
+            own = line()
+            texts.append("\n".join([*around, *passage, own]))
+            expected.append("\n".join([*around, own]))
+    part = passages[-1][3:6]  # a part of a passage, and one that overlaps itself
+    texts += ["\n".join([*part, "end"]), "\n".join(["again"] * 5)]
+    expected += ["end", "again\nagain"]
+    got = {r["doc_id"]: r for r in line_dedup.remove_repeated_chunks(_docs(spark, texts)).collect()}
+    blank_gone = lambda text: [x for x in text.split("\n") if x]
+    assert [blank_gone(got[i]["text"]) for i in range(len(texts))] == [blank_gone(t) for t in expected]
+    assert all(got[i]["removed_lines"] == t.count("\n") - got[i]["text"].count("\n") for i, t in enumerate(texts))
+
+
 # Near duplicates
 
 
