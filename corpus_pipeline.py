@@ -29,11 +29,19 @@ def remove_shared_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates; ids that repeat count once."""
+    """Keep one document of each group of near duplicates: that with the smallest id, then text hash.
+
+    Documents are told apart by id and text, so ids may repeat or be missing. An id
+    comes before none. Of rows equal in both, one stays.
+    """
     ensure_checkpoint_dir(spark)
-    groups = simhash.near_duplicates(docs, shingle=3, distance=3)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").dropDuplicates(["doc_id"])
+    row = F.xxhash64("doc_id", "text")
+    groups = simhash.near_duplicates(docs.select(row.alias("doc_id"), "text"), shingle=3, distance=3)
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    ids = docs.select(row.alias("_row"), "doc_id").distinct()
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    kept = members.join(ids, "_row").groupBy("component_id").agg(F.min(order).alias("first")).select("first._row")
+    return docs.withColumn("_row", row).join(kept, "_row", "left_semi").drop("_row").dropDuplicates(["doc_id", "text"])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
