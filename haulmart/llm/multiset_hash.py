@@ -4,7 +4,7 @@ Each paragraph is hashed to a wide vector and the vectors are added modulo
 powers of two. The sum does not depend on the paragraphs' order, and a paragraph
 is inserted or deleted by adding or subtracting its vector. The vector has two
 parts: eight 64-bit numbers from a cryptographic hash, which tell whether two
-documents hold the same paragraphs, and 256 signed 16-bit counts of the
+documents hold the same paragraphs, and 256 signed 32-bit counts of the
 paragraph's 16-byte shingles, whose angle tells how alike two documents are.
 """
 
@@ -35,7 +35,7 @@ class Fingerprint:
         return Fingerprint(self.exact - other.exact, self.counts - other.counts)
 
     def __str__(self) -> str:
-        return base64.b64encode(self.exact.astype("<u8").tobytes() + self.counts.astype("<i2").tobytes()).decode()
+        return base64.b64encode(self.exact.astype("<u8").tobytes() + self.counts.astype("<i4").tobytes()).decode()
 
     @staticmethod
     def parse(text: str) -> Fingerprint:
@@ -43,14 +43,14 @@ class Fingerprint:
         data = base64.b64decode(text)
         return Fingerprint(
             np.frombuffer(data, "<u8", EXACT).astype(np.uint64),
-            np.frombuffer(data, "<i2", COUNTS, _EXACT_BYTES).astype(np.int16),
+            np.frombuffer(data, "<i4", COUNTS, _EXACT_BYTES).astype(np.int32),
         )
 
     def likeness(self, other: Fingerprint) -> float:
         """0 for texts that share nothing, up to 1 for the same paragraphs.
 
-        The cosine of the shingle counts. Counts wrap at 2**15, so a text that
-        repeats one shingle more often than that is compared less exactly.
+        The cosine of the shingle counts. Counts wrap at 2**31, more than the
+        bytes that one text can have.
         """
         if np.array_equal(self.exact, other.exact):
             return 1.0
@@ -69,7 +69,7 @@ def fingerprint(text: str | None) -> Fingerprint:
     gap = b"\0" * (SHINGLE - 1)
     data = np.frombuffer(gap + gap.join(paragraphs), np.uint8)
     if len(data) < SHINGLE:
-        return Fingerprint(exact, np.zeros(COUNTS, np.int16))
+        return Fingerprint(exact, np.zeros(COUNTS, np.int32))
     rolled, width = data.astype(np.uint64) + np.uint64(1), 1
     while width < SHINGLE:
         rolled = rolled[:-width] * np.uint64(pow(int(_MIX), width, 1 << 64)) + rolled[width:]
@@ -77,4 +77,4 @@ def fingerprint(text: str | None) -> Fingerprint:
     rolled = rolled[data[SHINGLE - 1 :] != 0]
     rolled = (rolled ^ (rolled >> np.uint64(32))) * _MIX
     signed = np.bincount((rolled >> np.uint64(55)).astype(np.int64), minlength=2 * COUNTS)
-    return Fingerprint(exact, (signed[1::2] - signed[0::2]).astype(np.int16))
+    return Fingerprint(exact, (signed[1::2] - signed[0::2]).astype(np.int32))

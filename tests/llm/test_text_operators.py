@@ -43,6 +43,14 @@ def test_fingerprints_add_up_in_any_order():
     assert str(multiset_hash.fingerprint(None)) == str(multiset_hash.fingerprint(""))
 
 
+def test_likeness_of_texts_that_repeat_one_shingle_very_often():
+    dashes = "-" * 40_000
+    one, other = (multiset_hash.fingerprint(f"{dashes}\n{end}") for end in ("first end of the text", "another end"))
+    assert one.likeness(other) > 0.99
+    assert multiset_hash.Fingerprint.parse(str(one)).likeness(other) == one.likeness(other)
+    assert one.likeness(multiset_hash.fingerprint("-" * 20_000)) > 0.99
+
+
 @pytest.mark.parametrize("ids", [None, [5, 5, 9, -3, None, 7, 9, 100, 101, None]])
 def test_edited_pairs_equal_brute_force(spark, ids):
     docs = _docs(spark, ODD, ids)
