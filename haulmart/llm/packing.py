@@ -91,7 +91,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int)
     """
 
     def pack(batches):
-        encode, end = encoder(tokenizer).encode, struct.pack("<I", end_id)
+        encode_all, end = encoder(tokenizer).encode_all, struct.pack("<I", end_id)
         packer, sequence_id = HarmonicPacker(capacity), TaskContext.get().partitionId() << 40
 
         def rows(sequences):
@@ -115,8 +115,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int)
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 some = batch.slice(at, 1000)
-                documents = zip(some["doc_id"].to_pylist(), some["text"].to_pylist(), strict=True)
-                yield rows(s for doc_id, text in documents for s in packer.add(doc_id, encode(text) + end))
+                documents = zip(some["doc_id"].to_pylist(), encode_all(some["text"].to_pylist()), strict=True)
+                yield rows(s for doc_id, ids in documents for s in packer.add(doc_id, ids + end))
         yield rows(packer.finish())
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, PIECES)

@@ -171,14 +171,16 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         first = next((b for b in batches if b.num_rows), None)
         if first is None:
             return
-        encode, end = encoder(tokenizer).encode, struct.pack("<I", end_id)
+        encode_all, end = encoder(tokenizer).encode_all, struct.pack("<I", end_id)
         path, documents = f"{folder}/tokens-{shard:06d}.dac", 0
         with new_file(path) as out:
             writer = TokenWriter(out)
             batch = first
             while batch is not None:
-                for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                    writer.add(doc_id, encode(text) + end)
+                for at in range(0, batch.num_rows, 1000):
+                    some = batch.slice(at, 1000)
+                    for doc_id, ids in zip(some["doc_id"].to_pylist(), encode_all(some["text"].to_pylist()), strict=True):
+                        writer.add(doc_id, ids + end)
                 documents += batch.num_rows
                 batch = next(batches, None)
             writer.close()

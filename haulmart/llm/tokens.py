@@ -5,9 +5,14 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from itertools import islice
+
+import numpy as np
 
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_STOPS = ".,;:!?"  # a run of these after letters is always apart from them
+_GROUP_CHARS = 4_000_000  # of texts whose unknown words are encoded together
 _EDGE_SPACE = re.compile(f"^(?:[{_SPACE}].*|.*[{_SPACE}]|)$", re.S)
 
 
@@ -22,36 +27,86 @@ class TextEncoder:
     Pre-tokenizers of the BPE files used here never join characters across the
     start of a run of white space, so the ids of a text are those of its words,
     each taken with the white space before it. Words repeat, hence most are
-    looked up. The memory holds at most ``max_words`` words and then starts anew.
+    looked up; the unknown ones of many texts are encoded in one call. The memory
+    holds at most ``max_words`` words. When it is full, the older half stays:
+    words that appear early are mostly the common ones.
+
+    A special token's name within a text is that token, as the tokenizers library
+    has it, or plain text if ``plain_names`` is set.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 1_000_000, plain_names: bool = False):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallelism
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their names in a text are plain text
+        self._tokenizer.encode_special_tokens = plain_names
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._names = [] if plain_names else [token.content for token in added]
+        vocabulary = self._tokenizer.get_vocab()
+        self._starts, self._ends = np.zeros((2, max(vocabulary.values()) + 1), bool)
+        for token, i in vocabulary.items():
+            self._starts[i], self._ends[i] = token.startswith(("\u0120", "\u010a")), token.endswith("</w>")
         self._max_words = max_words
-        self._after_space = _Memory(self._encode_after_space)
+        self._words = _Memory(self._encode_word)
         self._chunks = _Memory(self._encode_chunk)
 
     def _encode_chunk(self, chunk: str) -> bytes:
         return array("I", self._tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
 
-    def _encode_after_space(self, word: str) -> bytes | None:
-        return None if _EDGE_SPACE.match(word) else self._encode_chunk(" " + word)
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids of the whole text; none for a null or empty one."""
+    def _encode_word(self, word: str) -> bytes | None:
+        """Ids of a word after a space, or after the line feed that it holds; None if more white space is around it."""
+        on_new_line = word.startswith("\n")
+        return None if _EDGE_SPACE.match(word[on_new_line:]) else self._encode_chunk(word if on_new_line else " " + word)
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember these unknown words. Runs of letters, the bulk of them, are encoded as one text."""
+        known, parts = self._words, {}
+        for word in words:
+            start = word.rstrip(_STOPS)
+            letters = start.removeprefix("\n")
+            if letters.isalpha() and (letters.isascii() or letters.lower().isalpha()):
+                parts[word] = start
+        new = [start for start in set(parts.values()) if start not in known]
+        if new:
+            joined = (" " + " ".join(new)).replace(" \n", "\n")
+            ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+            bounds = np.flatnonzero(self._starts[ids])
+            if not len(bounds):  # the vocabulary marks ends of words, not their starts
+                bounds = np.append(0, np.flatnonzero(self._ends[ids]) + 1)[:-1]
+            if len(bounds) == len(new):
+                data, cuts = ids.tobytes(), [*(4 * bounds).tolist(), 4 * len(ids)]
+                known.update(zip(new, map(data.__getitem__, map(slice, cuts, cuts[1:])), strict=True))
+        for word, start in parts.items():
+            if word != start:
+                known[word] = known[start] + self._chunks[word[len(start) :]]
+
+    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each whole text; none for a null or empty one."""
+        found, at = [], 0
+        while at < len(texts):
+            some, size = [], 0
+            while at < len(texts) and size < _GROUP_CHARS:
+                text = texts[at] or ""
+                some.append((text, text.replace("\n", " \n").split(" ")))
+                size += len(text)
+                at += 1
+            for memory in (self._words, self._chunks):
+                memory.shrink(self._max_words)
+            known = self._words
+            self._learn({word for _, words in some for word in words[1:] if word not in known})
+            found += [self._encode(text, words) for text, words in some]
+        return found
+
+    def _encode(self, text: str, words: list[str]) -> bytes:
         if not text:
             return b""
-        if len(self._after_space) + len(self._chunks) > self._max_words:
-            self._after_space.clear()
-            self._chunks.clear()
-        first, *words = text.split(" ")
+        if any(name in text for name in self._names):
+            return self._encode_chunk(text)
+        first = words[0]
         try:
             if first and not _EDGE_SPACE.match(first):
-                return self._chunks[first] + b"".join(map(self._after_space.__getitem__, words))
+                return self._chunks[first] + b"".join(map(self._words.__getitem__, islice(words, 1, None)))
         except TypeError:  # a word is None: white space meets white space, which belongs together
             pass
         return b"".join(map(self._chunks.__getitem__, _CHUNK.findall(text)))
@@ -66,6 +121,13 @@ class _Memory(dict):
         value = self[key] = self._make(key)
         return value
 
+    def shrink(self, most: int) -> None:
+        """Keep the older half if there are more than ``most`` entries."""
+        if len(self) > most:
+            older = list(islice(self.items(), most // 2))
+            self.clear()
+            self.update(older)
+
 
 _encoders: dict[str, TextEncoder] = {}
 

@@ -16,7 +16,8 @@ from haulmart.llm.tokens import TextEncoder, tokenizer_file
 
 ODD_TEXTS = [
     None, "", " ", "a", "  a", "a  b", "a   b", "a \n b", "a\n\n\n b ", "\n", "\t\tx\r\ny", "it's  'tis we'll", "\x1c\x1d a\x1cb",
-    "a    b", "x y 　 z", "é ́e", "ΟΔΟΣ ΣΑΣ", "𝕏 👩‍👩‍👧 ½²", "<|endoftext|> x<|endoftext|>", "word " * 3000, "a" * 5000,
+    "a    b", "x y 　 z", "é ́e", "ΟΔΟΣ ΣΑΣ", "𝕏 👩‍👩‍👧 ½²", "<|endoftext|> x<|endoftext|>", "word " * 3000, "a" * 5000, "İstanbul x İx, ǅ; ﬁn. ² Ⅷ ೧೨ e\u0301a, \u1112\u1161 a.,b. x!?",
+    "one.\nTwo two,\nthree\n four \nfive\n\nsix. \n\n seven\n", "\nx\ny", "x\n.\n.y\n's",
 ]
 
 
@@ -26,13 +27,23 @@ def test_ids_are_those_of_the_whole_text(name, data_root):
 
     path = tokenizer_file(name)
     whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
     texts = ODD_TEXTS + pq.read_table(os.path.join(data_root, "odd", "documents.parquet"))["text"].to_pylist()[:200]
-    for max_words in (50, 1_000_000):
+    for max_words, lot in ((50, 1), (1_000_000, 7), (1000, 1000)):
         encoder = TextEncoder(path, max_words)
-        for text in texts:
-            ids = whole.encode(text or "", add_special_tokens=False).ids
-            assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids, repr((text or "")[:40])
+        for at in range(0, len(texts), lot):
+            some = texts[at : at + lot]
+            for text, found in zip(some, encoder.encode_all(some), strict=True):
+                ids = whole.encode(text or "", add_special_tokens=False).ids
+                assert np.frombuffer(found, "<u4").tolist() == ids, repr((text or "")[:40])
+
+
+def test_names_of_special_tokens_can_be_plain_text():
+    path = tokenizer_file("byte_bpe_50k.json")
+    plain = Tokenizer.from_file(path)
+    plain.encode_special_tokens = True
+    texts = ["a <|endoftext|>", "<|endoftext|>b c"]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in TextEncoder(path, plain_names=True).encode_all(texts)]
+    assert found == [plain.encode(text, add_special_tokens=False).ids for text in texts]
 
 
 def _read(data: bytes) -> token_codes.TokenReader:
@@ -68,7 +79,7 @@ def test_token_files_of_a_table(spark, tmp_path):
     encoder, at = TextEncoder(path), 0
     expected = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or ""))
     for row, (doc_id, text, _) in zip(got, expected, strict=True):
-        ids = encoder.encode(text) + b"\2\0\0\0"
+        ids = encoder.encode_all([text])[0] + b"\2\0\0\0"
         assert (row["doc_id"], row["start"], row["n_tokens"], bytes(row["ids"])) == (doc_id, at, len(ids) // 4, ids)
         at += row["n_tokens"]
     assert token_codes.write_token_files(docs.limit(0), f"file://{tmp_path}/b", path, 2, 4) == []
@@ -119,7 +130,7 @@ def test_packing_places_every_id_once(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, offset string")
     pieces = packing.pack_documents(docs, path, 2, 256).collect()
     encoder = TextEncoder(path)
-    expected = sorted(encoder.encode(t) + b"\2\0\0\0" for i, t, _ in rows if i != 5)
+    expected = sorted(encoder.encode_all([t])[0] + b"\2\0\0\0" for i, t, _ in rows if i != 5)
     by_doc, sequences = defaultdict(list), defaultdict(list)
     for p in pieces:
         assert p["length"] == len(p["ids"]) // 4 > 0
