@@ -12,7 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulmart.llm import class_lm, edited_pairs, line_dedup, mixing, packing, quality, simhash, token_codes, warc, wordpiece
+from haulmart.llm import (
+    class_lm,
+    edited_pairs,
+    line_dedup,
+    mixing,
+    packing,
+    passages,
+    quality,
+    repetition,
+    simhash,
+    token_codes,
+    warc,
+    wordpiece,
+)
 from haulmart.llm.tokens import tokenizer_file
 from haulmart.session import ensure_checkpoint_dir, new_work_dir
 
@@ -106,3 +119,31 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of each document and the group of near duplicates it belongs to."""
     found = simhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle=3, distance=3)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def unrepeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of 50 words that an earlier document holds, and what is left."""
+    cleaned = passages.remove_repeated_passages(_table(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs in each text of ``docs`` (doc_id, text), the longest one, and digests of all runs and of the words left.
+
+    Of equally long runs the first counts, then that of the smallest period.
+    """
+    found = repetition.collapse_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("s"), (-r["period"]).alias("p"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.s")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.p")).alias("period"),
+        F.expr("1000 * longest.length div -longest.p").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+        "n_words",
+        "n_dropped",
+    )
