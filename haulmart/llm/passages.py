@@ -5,7 +5,7 @@ period. So wherever two equal passages start, some place within the first period
 of both stands at a remainder of the cover. Only windows of words at such
 anchors are hashed and looked up among those of all documents. Around an anchor
 that two documents share, the match is extended: every passage of full length
-there is compared with those of all other documents by a hash of 128 bits.
+there is compared with those of all other documents by a hash of 96 bits.
 """
 
 from __future__ import annotations
@@ -99,13 +99,6 @@ def _shared_anchors(blocks: DataFrame, passage: int) -> DataFrame:
     return counted.where("blocks > 1 or within").select("block", "anchor")
 
 
-def _places_with_anchors(texts: pa.Table, anchors: pa.Table, passage: int) -> tuple[_Places, np.ndarray]:
-    """The block's places, and the starts of all passages around the anchors told."""
-    places = _Places(texts.to_pylist()[0])
-    at, hashes = places.anchors(passage)
-    return places, places.passages(at[np.isin(hashes, anchors["anchor"].to_numpy())], passage)
-
-
 def remove_repeated_passages(docs: DataFrame, passage: int = 50) -> DataFrame:
     """Remove every word that lies in ``passage`` words which also stand, in one piece, in a document of a smaller id.
 
@@ -120,8 +113,10 @@ def remove_repeated_passages(docs: DataFrame, passage: int = 50) -> DataFrame:
     anchors = _shared_anchors(blocks, passage).checkpoint()
 
     def extend(texts: pa.Table, told: pa.Table) -> pa.Table:
-        places, at = _places_with_anchors(texts, told, passage)
-        one, other = (places.hashes(at, passage, k) for k in (0, 1))
+        places = _Places(texts.to_pylist()[0])
+        at, hashes = places.anchors(passage)
+        at = places.passages(at[np.isin(hashes, told["anchor"].to_numpy())], passage)
+        one, other = places.hashes(at, passage, 0), (places.hashes(at, passage, 1) >> 32).astype(np.int32)
         order = np.lexsort((places.doc[at], other, one))
         one, other, doc = one[order], other[order], places.doc[at[order]]
         new = np.ones(len(at), bool)
@@ -132,28 +127,29 @@ def remove_repeated_passages(docs: DataFrame, passage: int = 50) -> DataFrame:
         return pa.table({"block": block, "one": one[starts], "other": other[starts], "smallest": doc[starts], "greatest": doc[last]})
 
     found = blocks.groupBy("block").cogroup(anchors.groupBy("block"))
-    found = found.applyInArrow(extend, "block long, one long, other long, smallest long, greatest long")
+    found = found.applyInArrow(extend, "block long, one long, other int, smallest long, greatest long")
     earliest = F.min("smallest").over(Window.partitionBy("one", "other"))
-    repeated = found.withColumn("earliest", earliest).where("earliest < greatest").select("block", "one", "other", "earliest")
+    repeated = found.withColumn("earliest", earliest).where("earliest < greatest")
+    # Where the earliest document is in the block itself, the block can tell which one it is.
+    repeated = repeated.select("block", F.col("one").alias("hash"), (F.col("earliest") < F.col("smallest")).alias("all_later"))
 
     def clean(texts: pa.Table, told: pa.Table) -> pa.Table:
         places = _Places(texts.to_pylist()[0])
         block, removed = places.block, np.zeros(len(places.first), bool)
         if told.num_rows:
-            # A passage starts within one period before an anchor, so all places are looked up by the first hash only.
+            order = np.argsort(told["hash"].to_numpy())
+            known, all_later = (told[c].to_numpy()[order] for c in ("hash", "all_later"))
             at = np.flatnonzero(places.room >= passage)
-            one, other, earliest = (told[c].to_numpy() for c in ("one", "other", "earliest"))
             hashes = places.hashes(at, passage, 0)
-            some = np.isin(hashes, one)
-            at, hashes = at[some], hashes[some]
-            key = np.rec.fromarrays([one, other])
-            order = np.argsort(key)
-            wanted = np.rec.fromarrays([hashes, places.hashes(at, passage, 1)])
-            slot = np.minimum(np.searchsorted(key[order], wanted), len(order) - 1)
-            hit = (key[order[slot]] == wanted) & (earliest[order[slot]] < places.doc[at])
+            slot = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+            some = known[slot] == hashes
+            at, slot = at[some], slot[some]
+            smallest = np.full(len(known), np.iinfo(np.int64).max)
+            np.minimum.at(smallest, slot, places.doc[at])
+            hit = at[all_later[slot] | (places.doc[at] > smallest[slot])]
             edges = np.zeros(len(removed) + 1, np.int64)
-            np.add.at(edges, at[hit], 1)
-            np.add.at(edges, at[hit] + passage, -1)
+            np.add.at(edges, hit, 1)
+            np.add.at(edges, hit + passage, -1)
             removed = np.cumsum(edges[:-1]) > 0
         rows = []
         for start, end in block.bounds():
