@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulmart.llm import (
+    alignment,
     class_lm,
     edited_pairs,
     line_dedup,
@@ -121,6 +122,12 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers' ids align within each document, and how common its links are."""
+    paths = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return alignment.link_report(_table(spark, tables_dir, "documents"), *paths)
+
+
 def unrepeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document lie in passages of 50 words that an earlier document holds, and what is left."""
     cleaned = passages.remove_repeated_passages(_table(spark, tables_dir, "documents"))

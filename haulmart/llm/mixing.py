@@ -80,16 +80,21 @@ def mix(docs: DataFrame, weights: list[float], share: float = 1.5, most: float =
 
     ``docs`` has doc_id, source, size (words, say) and any other columns. The
     copies of a source's documents differ by one at most. Documents of size zero
-    enter with every whole pass. Rows may repeat, sources may be null, and an
-    empty table stays empty. Reruns agree.
+    enter with every whole pass. Rows may repeat, ids and sources may be null, and
+    an empty table stays empty. Columns that have the names of the new ones are
+    replaced. Reruns agree, however the rows are partitioned: the draw hashes all
+    columns but maps and variants.
     """
     # Null and the empty text are different sources. Salts cut the seeded order,
     # so that no task has to order all documents of one length.
-    keyed = (
-        docs.withColumn("_key", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
-        .withColumn("_draw", F.xxhash64(F.lit(seed), "doc_id"))
-        .withColumn("_salt", F.pmod("_draw", F.lit(SALTS)))
-    )
+    hashed = [f.name for f in docs.schema if not any(kind in f.dataType.simpleString() for kind in ("map<", "variant"))]
+    keyed = docs.select(
+        F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
+        "source",
+        "size",
+        F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_key"),
+        F.xxhash64(F.lit(seed), *(F.col(f"`{c}`") for c in hashed)).alias("_draw"),
+    ).withColumn("_salt", F.pmod("_draw", F.lit(SALTS)))
     by_salt = keyed.groupBy("_key", "size", "_salt").agg(F.count("*").alias("n"), F.first("source").alias("source"))
     by_salt = by_salt.checkpoint()
     by_length = by_salt.groupBy("_key", "size").agg(F.sum("n").alias("n"), F.first("source").alias("source"))
@@ -115,7 +120,8 @@ def mix(docs: DataFrame, weights: list[float], share: float = 1.5, most: float =
     before = Window.partitionBy("_key", "size").orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
     quotas = by_salt.drop("source").join(plan, ["_key", "size"])
     quotas = quotas.withColumn("quota", F.col("quota") - F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n")
-    place = F.row_number().over(Window.partitionBy("_key", "size", "_salt").orderBy("_draw", "doc_id"))
-    placed = keyed.withColumn("_place", place).join(quotas, ["_key", "size", "_salt"])
+    place = F.row_number().over(Window.partitionBy("_key", "size", "_salt").orderBy("_draw"))
+    placed = keyed.drop("source").withColumn("_place", place).join(quotas, ["_key", "size", "_salt"])
     copies = F.col("passes") + (F.col("_place") <= F.col("quota")).cast("long")
-    return placed.select(*docs.columns, "source_size", "target", copies.alias("copies"))
+    others = [F.col("row").getField(c).alias(c) for c in docs.columns if c not in ("source_size", "target", "copies")]
+    return placed.select(*others, "source_size", "target", copies.alias("copies"))

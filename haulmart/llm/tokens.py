@@ -59,6 +59,14 @@ class TextEncoder:
         on_new_line = word.startswith("\n")
         return None if _EDGE_SPACE.match(word[on_new_line:]) else self._encode_chunk(word if on_new_line else " " + word)
 
+    def token_bytes(self) -> list[bytes]:
+        """The bytes that each id of a byte-level vocabulary stands for."""
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [byte for byte in range(256) if byte not in printable]
+        value = {chr(byte): byte for byte in printable} | {chr(256 + k): byte for k, byte in enumerate(others)}
+        vocabulary = sorted(self._tokenizer.get_vocab().items(), key=lambda entry: entry[1])
+        return [bytes(value[c] for c in token) for token, _ in vocabulary]
+
     def _learn(self, words: set[str]) -> None:
         """Remember these unknown words. Runs of letters, the bulk of them, are encoded as one text."""
         known, parts = self._words, {}
@@ -105,8 +113,9 @@ class TextEncoder:
             return self._encode_chunk(text)
         first = words[0]
         try:
-            if first and not _EDGE_SPACE.match(first):
-                return self._chunks[first] + b"".join(map(self._words.__getitem__, islice(words, 1, None)))
+            if not _EDGE_SPACE.match(first) or not first and len(words) > 1:
+                start = self._chunks[first] if first else b""
+                return start + b"".join(map(self._words.__getitem__, islice(words, 1, None)))
         except TypeError:  # a word is None: white space meets white space, which belongs together
             pass
         return b"".join(map(self._chunks.__getitem__, _CHUNK.findall(text)))
@@ -129,6 +138,44 @@ class _Memory(dict):
             self.update(older)
 
 
+class PieceEncoder:
+    """Encode texts with a SentencePiece model, as little-endian 32-bit ids.
+
+    Its pieces hold a space only at their start, and no line feed. So the ids of
+    a text are those of its words, which are remembered as in ``TextEncoder``.
+    Texts with several spaces in a row are encoded whole.
+    """
+
+    def __init__(self, path: str, max_words: int = 1_000_000):
+        from sentencepiece import SentencePieceProcessor
+
+        self._model = SentencePieceProcessor(model_file=path)
+        self._max_words, self._words = max_words, _Memory(None)
+
+    def token_bytes(self) -> list[bytes]:
+        """The bytes that each id stands for; byte pieces are that byte, U+2581 is a space."""
+        model = self._model
+        pieces = map(model.id_to_piece, range(model.get_piece_size()))
+        return [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("\u2581", " ").encode() for i, p in enumerate(pieces)]
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """The ids of each whole text, before which the model puts a space."""
+        return [ids for at in range(0, len(texts), 200) for ids in self._encode_some(texts[at : at + 200])]
+
+    def _encode_some(self, texts: list[str]) -> list[bytes]:
+        pack, known = lambda ids: array("I", ids).tobytes(), self._words
+        split = [text.replace("\n", " \n").split(" ") for text in texts]
+        known.shrink(self._max_words)
+        new = [word for word in {word for words in split for word in words} if word and word not in known]
+        for word, ids in zip(new, self._model.encode(new, num_threads=1), strict=True):
+            known[word] = pack(ids[1:] if word[0] == "\n" else ids)  # a space is put before the line feed too
+        whole = lambda text, words: "" in words or text[:1] == "\n"
+        return [
+            pack(self._model.encode(text)) if whole(text, words) else b"".join(map(known.__getitem__, words))
+            for text, words in zip(texts, split, strict=True)
+        ]
+
+
 _encoders: dict[str, TextEncoder] = {}
 
 

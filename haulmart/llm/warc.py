@@ -169,7 +169,8 @@ def write_archives(pages: DataFrame, folder: str, frame_bytes: int = FRAME_BYTES
     response that the others refer to. A null html is an empty payload, a null
     url is left out. Pages with a null id, and repeated rows of the first page,
     are responses of their own. An empty table makes no archive. Each task
-    writes one archive and holds one frame in memory.
+    writes one archive and holds one frame in memory. An archive that no row of the
+    index names is left from a task that ran again.
     """
 
     def write(batches):
@@ -177,7 +178,8 @@ def write_archives(pages: DataFrame, folder: str, frame_bytes: int = FRAME_BYTES
         if first is None:
             return
         task = TaskContext.get()
-        path = f"{folder}/pages-{task.partitionId():06d}.warc.zst"
+        # Another attempt may get its rows in another order, so each has a file of its own, which its index rows name.
+        path = f"{folder}/pages-{task.partitionId():06d}-{task.taskAttemptId()}.warc.zst"
         with new_file(path) as out:
             writer, batch = SeekableWriter(out, frame_bytes), first
             while batch is not None:

@@ -93,7 +93,7 @@ def test_mix_meets_targets(spark):
     rng = random.Random(2)
     rows = [(i, rng.choice([None, "", "a", "b", "é", "z"]), rng.randint(0, 30), "x") for i in range(600)]
     rows += [(1000 + i, "b", 7, None) for i in range(900)]
-    docs = spark.createDataFrame(rows, "doc_id long, source string, size long, target string").drop("target")
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long, target string")
     got = mixing.mix(docs, [5.0, 2.0, 1.0], seed=3).collect()
     sizes = Counter()
     for _, source, size, _ in rows:
@@ -191,6 +191,25 @@ def test_archives_round_trip(spark, tmp_path):
 # Shared passages
 
 
+def test_archives_of_two_attempts_both_match_their_index(spark, tmp_path):
+    rows = [(i, f"http://h/{i}", "page " * i) for i in range(40)]
+    pages = lambda order: spark.createDataFrame(order, "page_id long, url string, html string").coalesce(1)
+    indexes = [warc.write_archives(pages(order), f"file://{tmp_path}/w", frame_bytes=300).collect() for order in (rows, rows[::-1])]
+    for row in indexes[0][::5] + indexes[1][::5]:
+        assert warc.read_record(row["path"], row["frame"], row["offset"], row["length"])["page_id"] == row["page_id"]
+
+
+def test_lines_that_recur_without_being_copied_stay(spark):
+    short = ["}\n}", "Total:\n100", "- yes\n- no", "}\n\n}\nend"]  # made up, like code, a table and a dialogue
+    passage = "\n".join(f"line {k} of a passage that is really copied" for k in range(4))
+    texts = [f"own {i}\n{s}\nrest {i}" for i, s in enumerate(short * 2)] + [f"a\n{passage}\nb", f"c\n{passage}\nd"]
+    rows = [(i, t, 1, 2, [3], "x", 5) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row int, _row int, places array<int>, others string, removed_lines int")
+    got = {r["doc_id"]: r for r in line_dedup.remove_repeated_chunks(docs).collect()}
+    assert [got[i]["text"] for i in range(9)] == texts[:9] and got[9]["text"] == "c\nd"
+    assert (got[9]["row"], got[9]["_row"], got[9]["places"], got[9]["others"], got[9]["removed_lines"]) == (1, 2, [3], "x", 4)
+
+
 def test_shared_passages_go_but_for_the_first(spark):
     rng = random.Random(7)
     line = lambda n: " ".join("".join(rng.choices("abcdefg", k=5)) for _ in range(n))
@@ -228,7 +247,7 @@ def test_short_passages_go_whole_whatever_stands_around_them(spark):
     part = passages[-1][3:6]  # a part of a passage, and one that overlaps itself
     texts += ["\n".join([*part, "end"]), "\n".join(["again"] * 5)]
     expected += ["end", "again\nagain"]
-    got = {r["doc_id"]: r for r in line_dedup.remove_repeated_chunks(_docs(spark, texts)).collect()}
+    got = {r["doc_id"]: r for r in line_dedup.remove_repeated_chunks(_docs(spark, texts), least_chars=2).collect()}
     blank_gone = lambda text: [x for x in text.split("\n") if x]
     assert [blank_gone(got[i]["text"]) for i in range(len(texts))] == [blank_gone(t) for t in expected]
     assert all(got[i]["removed_lines"] == t.count("\n") - got[i]["text"].count("\n") for i, t in enumerate(texts))
