@@ -1,12 +1,14 @@
 """Turn a table of documents into packed training sequences.
 
 Every stage takes what the one before it kept, as (spark, docs, tables_dir), and
-returns a DataFrame. All but the last return the columns of ``documents``.
+returns a DataFrame. All but the last return the columns of ``documents``, which
+may have any others beside doc_id, text and source. Null texts are empty, repeated
+rows are rows of their own unless a stage says otherwise, and empty tables stay empty.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulmart.llm import line_dedup, mixing, packing, quality, simhash
@@ -14,18 +16,34 @@ from haulmart.llm.jobs import CAPACITY, END_ID, SOURCE_WEIGHTS, n_words
 from haulmart.llm.tokens import tokenizer_file
 from haulmart.session import ensure_checkpoint_dir, new_work_dir
 
+LEAST_WORDS = 10  # left of a document after shared passages went
+
+
+def _whole() -> Column:
+    """All columns of a document in one, safe from the names that a stage uses."""
+    return F.struct("*").alias("document")
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that are very short or repetitive, or that the quality rules together reject."""
-    judged = quality.with_quality(docs, features="_features", to="_quality")
-    return judged.where(~quality.base_failed("_features") & (F.col("_quality") > quality.LEAST_QUALITY)).select(*docs.columns)
+    ensure_checkpoint_dir(spark)
+    measured = docs.select(_whole(), quality.text_features("text").alias("features")).checkpoint()
+    judged = quality.with_quality(measured, features="features")
+    return judged.where(~quality.base_failed("features") & (F.col("quality") > quality.LEAST_QUALITY)).select("document.*")
 
 
 def remove_shared_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take passages that other documents have already brought out of the texts; no row goes."""
-    cleaned = line_dedup.remove_repeated_chunks(docs, removed="_removed")
-    changed = cleaned.withColumn("n_chars", F.when(F.col("_removed") > 0, F.length("text")).otherwise(F.col("n_chars")))
-    return changed.select(*docs.columns)
+    """Take passages that other documents have already brought out of the texts.
+
+    Documents of which fewer than ``LEAST_WORDS`` words are left go. A column
+    ``n_chars`` follows the text, if there is one.
+    """
+    ensure_checkpoint_dir(spark)
+    cleaned = line_dedup.remove_repeated_chunks(docs.select(_whole(), "doc_id", "text"))
+    changed = F.col("removed_lines") > 0
+    new = {"text": F.col("text"), "n_chars": F.when(changed, F.length("text")).otherwise(F.col("document").getField("n_chars"))}
+    columns = [(new[c] if c in new else F.col("document").getField(c)).alias(c) for c in docs.columns]
+    return cleaned.where(~changed | (n_words() >= LEAST_WORDS)).select(*columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,18 +55,19 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
     ensure_checkpoint_dir(spark)
     row = F.xxhash64("doc_id", "text")
     groups = simhash.near_duplicates(docs.select(row.alias("doc_id"), "text"), shingle=3, distance=3)
-    members = groups.select(F.col("doc_id").alias("_row"), "component_id").distinct()
-    ids = docs.select(row.alias("_row"), "doc_id").distinct()
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
-    kept = members.join(ids, "_row").groupBy("component_id").agg(F.min(order).alias("first")).select("first._row")
-    return docs.withColumn("_row", row).join(kept, "_row", "left_semi").drop("_row").dropDuplicates(["doc_id", "text"])
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").distinct()
+    ids = docs.select(row.alias("row"), "doc_id").distinct()
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    kept = members.join(ids, "row").groupBy("component_id").agg(F.min(order).alias("first")).select("first.row")
+    left = docs.select(_whole(), row.alias("row"), "doc_id", "text").join(kept, "row", "left_semi")
+    return left.dropDuplicates(["row", "doc_id", "text"]).select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Bring each source to its target weight: documents are left out, or enter more than once."""
     ensure_checkpoint_dir(spark)
-    mixed = mixing.mix(docs.withColumn("size", n_words()), SOURCE_WEIGHTS)
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select(*docs.columns)
+    mixed = mixing.mix(docs.select(_whole(), "doc_id", "source", n_words().alias("size")), SOURCE_WEIGHTS)
+    return mixed.select("document", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
