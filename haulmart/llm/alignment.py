@@ -184,7 +184,7 @@ def _linked_blocks(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
             distinct, number = np.unique(np.concatenate(pair), return_inverse=True)
             n_docs = np.bincount(number, minlength=len(distinct))
             return one_row(
-                block=block, facts=pack(np.concatenate(facts, axis=1)), digests=pack(np.array(digests, "S64")),
+                block=block, facts=pack(np.concatenate(facts, axis=1).ravel()), digests=pack(np.array(digests, "S64")),
                 pairs=pack(distinct), n_docs=pack(n_docs), text=pack(np.concatenate(text).astype(np.int32)),
                 number=pack(number.astype(np.int32)), times=pack(np.concatenate(times)),
             )

@@ -110,7 +110,7 @@ def remove_repeated_passages(docs: DataFrame, passage: int = 50) -> DataFrame:
     comes before all others. An empty table gives no row.
     """
     blocks = number_words(docs, block_bytes=BLOCK_BYTES).checkpoint()
-    anchors = _shared_anchors(blocks, passage).checkpoint()
+    anchors = _shared_anchors(blocks, passage)
 
     def extend(texts: pa.Table, told: pa.Table) -> pa.Table:
         places = _Places(texts.to_pylist()[0])
@@ -123,13 +123,14 @@ def remove_repeated_passages(docs: DataFrame, passage: int = 50) -> DataFrame:
         new[1:] = (one[1:] != one[:-1]) | (other[1:] != other[:-1])
         starts = np.flatnonzero(new)
         last = np.append(starts[1:], len(at))[: len(starts)] - 1
-        block = np.full(len(starts), texts["block"][0].as_py())
-        return pa.table({"block": block, "one": one[starts], "other": other[starts], "smallest": doc[starts], "greatest": doc[last]})
+        block, smallest = np.full(len(starts), texts["block"][0].as_py()), doc[starts]
+        columns = {"one": one[starts], "other": other[starts], "smallest": smallest, "several": smallest != doc[last]}
+        return pa.table({"block": block} | columns)
 
     found = blocks.groupBy("block").cogroup(anchors.groupBy("block"))
-    found = found.applyInArrow(extend, "block long, one long, other int, smallest long, greatest long")
+    found = found.applyInArrow(extend, "block long, one long, other int, smallest long, several boolean")
     earliest = F.min("smallest").over(Window.partitionBy("one", "other"))
-    repeated = found.withColumn("earliest", earliest).where("earliest < greatest")
+    repeated = found.withColumn("earliest", earliest).where("earliest < smallest or several")
     # Where the earliest document is in the block itself, the block can tell which one it is.
     repeated = repeated.select("block", F.col("one").alias("hash"), (F.col("earliest") < F.col("smallest")).alias("all_later"))
 

@@ -21,11 +21,15 @@ END = b""  # ends each text; has number 0 in every block
 
 
 def pack(values: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(values.tobytes())
+    """Compress an array, all first bytes of its items before all second ones, and so on."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T if values.size else values
+    return zstandard.ZstdCompressor(level=3).compress(planes.tobytes())
 
 
 def unpack(data: bytes, kind: str) -> np.ndarray:
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), kind)
+    """The array that ``pack`` compressed."""
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).reshape(-1)
 
 
 def one_row(**columns) -> pa.RecordBatch:
