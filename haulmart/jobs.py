@@ -16,7 +16,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulmart.operators import analytics, learn, quality, volumes
+from haulmart.operators import analytics, fleet_periods, learn, levels, models_in_force, quality, roads, volumes
 from haulmart.operators.arrivals import late_trips, utc_date
 from haulmart.operators.clean import (
     column_fill_report,
@@ -41,7 +41,7 @@ from haulmart.operators.warehouse import (
 )
 from haulmart.plans import incremental, pipeline
 from haulmart.schema import REQUIRED_COLUMNS, TRIP_COLUMNS, WORKBOOK_VALUE_COLUMNS
-from haulmart.session import new_work_dir
+from haulmart.session import new_work_dir, stored
 from haulmart.sources import workbook
 from haulmart.sources.lake import VersionedTable, read_snapshot, write_snapshot
 
@@ -249,6 +249,40 @@ def incremental_haul_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incremental.take_in(arrivals, root)
 
 
+def production_restatements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the output of each operation date changed with every later run date that brought trips for it."""
+    root = new_work_dir(spark, "restatements")
+    incremental.take_in(read_table(spark, tables_dir, ARRIVALS), root)
+    return incremental.restatements(spark, root)
+
+
+def fleet_period_report_job(spark: SparkSession, tables_dir: str, ds: str | None = None) -> DataFrame:
+    """Output and exact fleet size per month, quarter, year and supervisor, from a daily record."""
+    silver = _stored_silver(spark, tables_dir, new_work_dir(spark, "fleet-periods"), ds or default_run_date())
+    record, _ = fleet_periods.fleet_record(silver)
+    return fleet_periods.fleet_periods(record)
+
+
+def excavator_model_as_of_job(spark: SparkSession, tables_dir: str, ds: str | None = None) -> DataFrame:
+    """The model each excavator was on each day; the equipment mart is stored under these models."""
+    ds, root = ds or default_run_date(), new_work_dir(spark, "models-in-force")
+    silver = _stored_silver(spark, tables_dir, root, ds)
+    models = stored(models_in_force.models_in_force(silver), "models-in-force")
+    write_snapshot(models_in_force.equipment_by_model_in_force(silver, models), root, "gold", "equipment_performance", ds)
+    return models
+
+
+def haul_detours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The usual distance of each route beside the shortest way over all roads."""
+    return roads.haul_detours(clean_trips(_trips(spark, tables_dir)))
+
+
+def output_level_shifts_job(spark: SparkSession, tables_dir: str, ds: str | None = None) -> DataFrame:
+    """Stretches of dates over which the daily output of each loading area kept one level."""
+    silver = _stored_silver(spark, tables_dir, new_work_dir(spark, "output-levels"), ds or default_run_date())
+    return levels.output_level_shifts(silver)
+
+
 def approx_trucks_per_supervisor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct trucks and excavators per supervisor-day."""
     return analytics.approx_trucks_per_supervisor(clean_trips(_trips(spark, tables_dir)))

@@ -306,6 +306,29 @@ EXCAVATOR_DAY_SUMMARY_SQL = (
     " FROM per LEFT JOIN day ON per.operation_date IS NOT DISTINCT FROM day.operation_date"
 )
 
+FLEET_PERIOD_REPORT_SQL = (
+    f"WITH {_SILVER_CTES} "
+    "SELECT period, CAST(date_trunc(period, operation_date) AS DATE) AS period_start, supervisor_name,"
+    " sum(production_volume_bcm) AS total_volume_bcm, count(*) AS total_trips,"
+    " count(DISTINCT excavator_code) AS total_excavators, count(DISTINCT truck_code) AS total_trucks"
+    " FROM silver, (VALUES ('month'), ('quarter'), ('year')) AS p(period)"
+    " WHERE operation_date IS NOT NULL GROUP BY ALL"
+)
+
+EXCAVATOR_MODEL_AS_OF_SQL = (
+    f"WITH {_SILVER_CTES}, "
+    "named AS (SELECT * FROM silver WHERE operation_date IS NOT NULL AND excavator_code IS NOT NULL), "
+    "days AS (SELECT DISTINCT operation_date, excavator_code FROM named), "
+    "votes AS (SELECT d.operation_date, d.excavator_code, n.excavator_model, count(*) AS n FROM days d JOIN named n"
+    " ON n.excavator_code = d.excavator_code AND n.excavator_model IS NOT NULL"
+    " AND n.operation_date BETWEEN d.operation_date - 27 AND d.operation_date GROUP BY ALL), "
+    "chosen AS (SELECT * FROM votes"
+    " QUALIFY row_number() OVER (PARTITION BY operation_date, excavator_code ORDER BY n DESC, excavator_model) = 1) "
+    "SELECT n.operation_date, n.excavator_code, c.excavator_model, count(*) AS trips,"
+    " count(*) FILTER (WHERE n.excavator_model IS DISTINCT FROM c.excavator_model) AS corrected_trips"
+    " FROM named n LEFT JOIN chosen c USING (operation_date, excavator_code) GROUP BY 1, 2, 3"
+)
+
 SAMPLING_BACKLOG_SQL = (
     f"WITH {_SILVER_CTES} "
     "SELECT CAST(date_trunc('month', operation_date) AS DATE) AS month, material_code, count(*) AS trips,"

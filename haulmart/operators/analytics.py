@@ -140,6 +140,18 @@ def class_volume_stats(silver: DataFrame) -> DataFrame:
     )
 
 
+def _far_from_median(factor: float) -> Column:
+    volume = F.col("production_volume_bcm")
+    return (volume > 0) & (F.col("d") > 0) & (F.abs(volume - F.col("m")) > F.lit(factor) * F.col("d"))
+
+
+def without_volume_outliers(silver: DataFrame, factor: float = 10.0) -> DataFrame:
+    """The trips that ``volume_outliers`` does not report."""
+    stats = stored(class_volume_stats(silver), "class-volumes")
+    joined = silver.join(stats, F.col("truck_category").eqNullSafe(F.col("_scls")), "left")
+    return joined.where(~F.coalesce(_far_from_median(factor), F.lit(False))).select(*silver.columns)
+
+
 def volume_outliers(silver: DataFrame, factor: float = 10.0) -> DataFrame:
     """Trips whose volume is far from their truck class's median load.
 
@@ -151,9 +163,7 @@ def volume_outliers(silver: DataFrame, factor: float = 10.0) -> DataFrame:
     positive = silver.where(F.col(vol) > 0)
     stats = stored(class_volume_stats(silver), "class-volumes")
     joined = positive.join(stats, F.col(cls).eqNullSafe(F.col("_scls")))
-    return joined.where(
-        (F.col("d") > 0) & (F.abs(F.col(vol) - F.col("m")) > F.lit(factor) * F.col("d"))
-    ).select(
+    return joined.where(_far_from_median(factor)).select(
         "operation_date",
         cls,
         "truck_code",

@@ -9,12 +9,15 @@ call that stopped part-way is repeated over its own output.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from haulmart.operators.arrivals import utc_date
 from haulmart.operators.marts import MARTS, build_mart
-from haulmart.schema import SILVER_TRIP_SCHEMA, TRIP_COLUMNS
+from haulmart.schema import SILVER_TRIP_SCHEMA, TRIP_COLUMNS, VOLUME
 from haulmart.sources.lake import VersionedTable, read_run_dates, read_snapshot, snapshot_path, table_path, write_snapshot
 from haulmart.streaming.streams import ROW_KEY, clean_arrivals, row_key
 
@@ -34,6 +37,28 @@ def read_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, "gold", name)).select(*MARTS[name].columns)
 
 
+def restatements(spark: SparkSession, root: str) -> DataFrame:
+    """How each operation date's output grew with every run date that added trips for it.
+
+    ``revision`` numbers these run dates from 1; totals are those reported after
+    each. Later run dates add rows and change none.
+    """
+    schema = T.StructType([*SILVER_TRIP_SCHEMA.fields, T.StructField("landed_on", T.DateType())])
+    silver = spark.read.schema(schema).parquet(table_path(root, "silver", "trips"))
+    added = silver.groupBy("operation_date", F.col("landed_on").alias("run_date")).agg(
+        F.count("*").alias("added_trips"), F.sum(VOLUME).alias("volume")
+    )
+    so_far = Window.partitionBy("operation_date").orderBy("run_date")
+    return added.select(
+        "operation_date",
+        "run_date",
+        F.row_number().over(so_far).alias("revision"),
+        "added_trips",
+        F.sum("added_trips").over(so_far).alias("total_trips"),
+        F.sum("volume").over(so_far).alias("total_volume_bcm"),
+    )
+
+
 def _new_rows(spark: SparkSession, root: str, batch: str) -> DataFrame:
     """The batch's distinct raw rows that no earlier batch brought."""
     arrived = read_snapshot(spark, root, "bronze", "arrivals", batch)
@@ -71,7 +96,7 @@ def _refresh_marts(spark: SparkSession, root: str, added: DataFrame, first: bool
         writer.partitionBy(MONTH).parquet(path)
 
 
-def take_in(arrivals: DataFrame, root: str) -> DataFrame:
+def take_in(arrivals: DataFrame, root: str, today: dt.date | None = None) -> DataFrame:
     """Add the lines of run dates not taken in before; return the log of all run dates.
 
     A line's run date is the UTC date of its ``landed_at``. A line equal in all
@@ -79,11 +104,15 @@ def take_in(arrivals: DataFrame, root: str) -> DataFrame:
     others, those with a negative volume are rejected and the rest are cleaned
     and added. Several run dates taken in by one call give what they give one
     by one. A call without new run dates changes nothing.
+
+    The current run date, ``today`` in UTC, is left for a later call, as more
+    files may land before it is over.
     """
     spark = arrivals.sparkSession
     log = VersionedTable(spark, f"{root}/runs")
     runs = log.read() if log.exists() else spark.createDataFrame([], RUNS)
     lines = arrivals.select(utc_date("landed_at").alias("run_date"), *TRIP_COLUMNS)
+    lines = lines.where(F.col("run_date") < F.lit(today or dt.datetime.now(dt.timezone.utc).date()))
     last, added_before = runs.agg(F.max("run_date"), F.sum("rows_added")).first()
     if last is not None:
         lines = lines.where(F.col("run_date") > F.lit(last))

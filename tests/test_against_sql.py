@@ -29,6 +29,8 @@ CASES = {
     "date_parse_failures": (jobs.date_parse_failures_job, jobs_sql.DATE_PARSE_FAILURES_SQL),
     "equipment_model_conflicts": (jobs.equipment_model_conflicts_job, jobs_sql.EQUIPMENT_MODEL_CONFLICTS_SQL),
     "excavator_day_summary": (jobs.excavator_day_summary_job, jobs_sql.EXCAVATOR_DAY_SUMMARY_SQL),
+    "fleet_period_report": (jobs.fleet_period_report_job, jobs_sql.FLEET_PERIOD_REPORT_SQL),
+    "excavator_model_as_of": (jobs.excavator_model_as_of_job, jobs_sql.EXCAVATOR_MODEL_AS_OF_SQL),
     "sampling_backlog": (jobs.sampling_backlog_job, jobs_sql.SAMPLING_BACKLOG_SQL),
     "area_volume_balance": (jobs.area_volume_balance_job, jobs_sql.AREA_VOLUME_BALANCE_SQL),
     "volume_outlier_trips": (jobs.volume_outlier_trips_job, jobs_sql.VOLUME_OUTLIER_TRIPS_SQL),
@@ -63,7 +65,7 @@ def test_job_matches_sql(spark, tables_dir, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["silver_trips", "shift_production", "equipment_performance", "contract_violations", "keyed_upsert"],
+    ["silver_trips", "shift_production", "fleet_period_report", "excavator_model_as_of", "equipment_performance", "contract_violations", "keyed_upsert"],
 )
 def test_job_matches_sql_on_odd_tables(spark, data_root, name):
     import os
