@@ -60,7 +60,7 @@ def _levels() -> dict[str, Column]:
 
     levels = {c: level(c, F.levenshtein(f"a.{c}", f"b.{c}", 1) >= 0) for c in TEXTS}
     a, b = F.col("a.production_volume_bcm"), F.col("b.production_volume_bcm")
-    digits = F.log10(F.abs(a / b))  # a slipped decimal point moves it by a whole number
+    digits = F.log10(F.abs(F.try_divide(a, b)))  # a slipped decimal point moves it by a whole number
     slipped = F.coalesce((F.abs(digits - F.round(digits)) < 1e-6) & (F.abs(digits) < 4), F.lit(False))
     return levels | {"production_volume_bcm": level("production_volume_bcm", slipped)}
 

@@ -23,7 +23,7 @@ def test_lines_with_typing_errors_are_paired(spark):
         {
             "file_name": f"f{i % 7}", "line_no": i, "operation_date": f"2024-01-{rng.randint(1, 9):02d}", "loading_area": code("L", 3),
             "dumping_area": code("D", 5), "hauling_distance_m": float(rng.randint(1, 40)), "supervisor_name": code("S", 9),
-            "driver_name": code("W", 90), "excavator_code": code("E", 9), "truck_code": code("T", 200), "production_volume_bcm": rng.random() * 50 + 1,
+            "driver_name": code("W", 90), "excavator_code": code("E", 9), "truck_code": code("T", 200), "production_volume_bcm": float(i % 50),
         }
         for i in range(3000)
     ]
