@@ -24,6 +24,11 @@ def _whole() -> Column:
     return F.struct("*").alias("document")
 
 
+def _without_text(docs: DataFrame) -> Column:
+    """As ``_whole``, for stages that carry the text beside it."""
+    return F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("document")
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that are very short or repetitive, or that the quality rules together reject."""
     ensure_checkpoint_dir(spark)
@@ -39,10 +44,12 @@ def remove_shared_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
     ``n_chars`` follows the text, if there is one.
     """
     ensure_checkpoint_dir(spark)
-    cleaned = line_dedup.remove_repeated_chunks(docs.select(_whole(), "doc_id", "text"))
+    cleaned = line_dedup.remove_repeated_chunks(docs.select(_without_text(docs), "doc_id", "text"))
     changed = F.col("removed_lines") > 0
-    new = {"text": F.col("text"), "n_chars": F.when(changed, F.length("text")).otherwise(F.col("document").getField("n_chars"))}
-    columns = [(new[c] if c in new else F.col("document").getField(c)).alias(c) for c in docs.columns]
+    columns = [F.col("text") if c == "text" else F.col("document").getField(c).alias(c) for c in docs.columns]
+    if "n_chars" in docs.columns:
+        at = docs.columns.index("n_chars")
+        columns[at] = F.when(changed, F.length("text")).otherwise(columns[at]).alias("n_chars")
     return cleaned.where(~changed | (n_words() >= LEAST_WORDS)).select(*columns)
 
 
@@ -59,8 +66,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
     ids = docs.select(row.alias("row"), "doc_id").distinct()
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
     kept = members.join(ids, "row").groupBy("component_id").agg(F.min(order).alias("first")).select("first.row")
-    left = docs.select(_whole(), row.alias("row"), "doc_id", "text").join(kept, "row", "left_semi")
-    return left.dropDuplicates(["row", "doc_id", "text"]).select("document.*")
+    left = docs.select(_without_text(docs), row.alias("row"), "doc_id", "text").join(kept, "row", "left_semi")
+    columns = [F.col("text") if c == "text" else F.col("document").getField(c).alias(c) for c in docs.columns]
+    return left.dropDuplicates(["row", "doc_id", "text"]).select(*columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
