@@ -5,7 +5,8 @@ period. So wherever two equal passages start, some place within the first period
 of both stands at a remainder of the cover. Only windows of words at such
 anchors are hashed and looked up among those of all documents. Around an anchor
 that two documents share, the match is extended: every passage of full length
-there is compared with those of all other documents by a hash of 96 bits.
+there is compared with those of all other documents by a hash of 96 bits, of
+which 64 tell passages apart within a block of texts.
 """
 
 from __future__ import annotations
