@@ -4,10 +4,16 @@ Exchange clustering puts every word into one of a fixed number of classes, and a
 text's probability is that of its class transitions times that of each word
 within its class.
 
+The commonest words move one by one to the class that raises the mutual
+information of neighbouring classes most, until none moves. The counts that this
+needs have a fixed size. Every other word then joins the class whose neighbours
+are most like its own.
+
 Texts are numbered word by word within blocks of bounded size. The vocabulary is
 spread over parts by the words' hashes; each part tells every block the counts
 and classes of just the words that occur there. So no task, driver or broadcast
-holds the whole vocabulary, which grows with the text.
+holds the whole vocabulary, which grows with the text, and the commonest words,
+which occur in every block, are in none of the parts.
 """
 
 from __future__ import annotations
@@ -17,17 +23,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulmart.llm.word_blocks import Block, number_words, one_row, pack, unpack
+
 CLASSES = 64
-ROUNDS = 5
+COMMON = 1024  # words whose classes count where they stand beside another word
+ROUNDS = 2  # over the whole vocabulary
+EXCHANGES = 20  # at most, over the common words
 ALONE = 0.1  # share of a transition's probability that ignores the class before
-BLOCK_BYTES = 16 << 20
-END = b""  # ends each text and stands before its first word; has number 0 in every block
-SIDE = CLASSES + 1  # contexts on one side of a word: the commonest words, and all others
+SIDE = COMMON + 1  # neighbours on one side of a word: the common words, and all others
+KINDS = CLASSES + 1  # their classes, and one for all others
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -36,68 +44,11 @@ def held_out(doc_id: int | None) -> bool:
     return zlib.crc32(str(doc_id).encode()) % 7 == 2
 
 
-def _pack(values: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(values.tobytes())
-
-
-def _unpack(data: bytes, kind: str) -> np.ndarray:
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), kind)
-
-
-def _row(**columns) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({k: [v] for k, v in columns.items()})
-
-
-class _Numbers(dict):
-    """Numbers words in order of appearance."""
-
-    def __missing__(self, word: bytes) -> int:
-        number = self[word] = len(self)
-        return number
-
-
-def _number_words(docs: DataFrame) -> DataFrame:
-    """One row per block of texts: its documents, its words, and the texts as numbers of these words."""
-
-    def number(batches):
-        block = TaskContext.get().partitionId() << 32
-        ids, sizes, texts, numbers, held = [], [], [], _Numbers({END: 0}), 0
-
-        def done():
-            words = np.frombuffer(b" ".join(numbers), np.uint8)  # words hold no space
-            known = np.array([i is not None for i in ids])
-            return _row(
-                block=block, known=_pack(known), ids=_pack(np.array([i or 0 for i in ids], np.int64)),
-                sizes=_pack(np.array(sizes, np.int64)), words=_pack(words), tokens=_pack(np.concatenate(texts)),
-            )
-
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                words = (text or b"").lower().split()
-                words.append(END)
-                ids.append(doc_id)
-                sizes.append(len(words))
-                texts.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
-                held += len(text or b"")
-                if held >= BLOCK_BYTES:
-                    yield done()
-                    block += 1
-                    ids, sizes, texts, numbers, held = [], [], [], _Numbers({END: 0}), 0
-        if ids:
-            yield done()
-
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return rows.mapInArrow(number, "block long, known binary, ids binary, sizes binary, words binary, tokens binary")
-
-
-class _Block:
-    """A block's texts, unpacked."""
+class _Block(Block):
+    """A block's texts, with those that are kept from training."""
 
     def __init__(self, row: dict):
-        known = _unpack(row["known"], "?")
-        self.ids = [i if k else None for i, k in zip(_unpack(row["ids"], "<i8").tolist(), known, strict=True)]
-        self.sizes, self.tokens = _unpack(row["sizes"], "<i8"), _unpack(row["tokens"], "<i4")
-        self.words = _unpack(row["words"], "u1").tobytes().split(b" ")
+        super().__init__(row)
         self.held_out = np.array([held_out(i) for i in self.ids])
 
     def bigrams(self) -> tuple[np.ndarray, np.ndarray]:
@@ -105,40 +56,102 @@ class _Block:
         tokens = self.tokens[np.repeat(~self.held_out, self.sizes)]
         return np.concatenate([[0], tokens[:-1]]).astype(np.int64)[: len(tokens)], tokens.astype(np.int64)
 
+    def places(self, common: list[bytes]) -> np.ndarray:
+        """Each word's place among the common words, or ``COMMON``."""
+        found = pc.index_in(pa.array(self.words, pa.binary()), value_set=pa.array(common, pa.binary()))
+        return found.fill_null(COMMON).to_numpy().astype(np.int64)
+
 
 def _commonest(blocks: DataFrame) -> list[bytes]:
-    """The commonest training words, of those that are among the first thousand of some block."""
+    """The commonest training words, of those that are among as many first ones of some block."""
 
     def nominate(batches):
         for batch in batches:
             for row in batch.to_pylist():
                 block = _Block(row)
                 n = np.bincount(block.bigrams()[1], minlength=len(block.words))
-                first = np.argsort(-n, kind="stable")[:1000]
+                first = np.argsort(-n, kind="stable")[:COMMON]
                 yield pa.RecordBatch.from_arrays([pa.array([block.words[i] for i in first], pa.binary()), pa.array(n[first])], ["word", "n"])
 
     counted = blocks.mapInArrow(nominate, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [bytes(r["word"]) for r in counted.where("n > 0").orderBy(F.desc("n"), "word").limit(CLASSES).collect()]
+    return [bytes(r["word"]) for r in counted.where("n > 0").orderBy(F.desc("n"), "word").limit(COMMON).collect()]
+
+
+def _common_pairs(blocks: DataFrame, common: list[bytes]) -> np.ndarray:
+    """How often each common word, or any other, stands before each common word, or any other."""
+
+    def count(row):
+        block = _Block(row)
+        place = block.places(common)
+        before, word = block.bigrams()
+        return np.bincount(place[before] * SIDE + place[word], minlength=SIDE * SIDE)
+
+    return _summed(blocks, count, SIDE, SIDE)
+
+
+def exchange(pairs: np.ndarray, words: int) -> np.ndarray:
+    """Classes of the first ``words`` rows of ``pairs``, which counts words before words.
+
+    The first words start one class each. Every word in turn leaves its class for
+    the one where the mutual information of neighbouring classes is highest. All
+    further rows stay in a class of their own, which ends the result.
+    """
+    size = len(pairs)
+    kinds = np.where(np.arange(size) < min(words, CLASSES), np.arange(size), CLASSES)
+    member = np.eye(KINDS)[kinds]
+    seen = member.T @ pairs @ member
+    diagonal = np.arange(CLASSES)
+    info = lambda n: n * np.log(np.maximum(n, 1))
+    for _ in range(EXCHANGES):
+        moved = False
+        for word in range(words):
+            old, itself = kinds[word], pairs[word, word]
+            after = np.bincount(kinds, weights=pairs[word], minlength=KINDS)
+            before = np.bincount(kinds, weights=pairs[:, word], minlength=KINDS)
+            after[old] -= itself
+            before[old] -= itself
+            seen[old] -= after
+            seen[:, old] -= before
+            seen[old, old] -= itself
+            rows, columns = seen[:CLASSES], seen[:, :CLASSES].T
+            gain = info(rows + after) - info(rows) + info(columns + before) - info(columns)
+            both = seen[diagonal, diagonal]
+            gain[diagonal, diagonal] = info(both + (after + before)[:CLASSES] + itself) - info(both)
+            gain = gain.sum(axis=1)
+            for side, more, rest in ((rows, after, before), (columns, before, after)):
+                total = side.sum(axis=1) + rest[:CLASSES]  # these pairs count for a class wherever the word goes
+                gain -= info(total + more.sum() + itself) - info(total)
+            new = int(gain.argmax())
+            if old < CLASSES and gain[new] <= gain[old] + 1e-6:
+                new = old
+            seen[new] += after
+            seen[:, new] += before
+            seen[new, new] += itself
+            kinds[word] = new
+            moved |= new != old
+        if not moved:
+            break
+    return kinds
 
 
 def _contexts(blocks: DataFrame, common: list[bytes]) -> DataFrame:
-    """Every word of each block with what stands before and after it in training texts, and how often."""
-    place = {word: k for k, word in enumerate(common)}
+    """Every word of each block but the common ones, with what stands before and after it in training texts, and how often."""
 
     def count(batches):
         for batch in batches:
             for row in batch.to_pylist():
                 block = _Block(row)
-                size = len(block.words)
-                kind = np.fromiter((place.get(w, CLASSES) for w in block.words), np.int64, size)
+                place = block.places(common)
                 before, word = block.bigrams()
-                seen = np.concatenate([word * 2 * SIDE + kind[before], before * 2 * SIDE + SIDE + kind[word]])
+                left, right = place[word] == COMMON, place[before] == COMMON
+                seen = np.concatenate([word[left] * 2 * SIDE + place[before[left]], before[right] * 2 * SIDE + SIDE + place[word[right]]])
                 seen, times = np.unique(seen, return_counts=True)
-                ends = np.searchsorted(seen, np.arange(size + 1) * 2 * SIDE).astype(np.int32)
+                rest = np.flatnonzero(place == COMMON)
+                ends = np.append(np.searchsorted(seen, rest * 2 * SIDE), len(seen)).astype(np.int32)
                 lists = lambda values: pa.ListArray.from_arrays(ends, pa.array(values.astype(np.int32)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(size, row["block"])), pa.array(np.arange(size, dtype=np.int32)), pa.array(block.words, pa.binary()),
-                     lists(seen % (2 * SIDE)), lists(times)],
+                    [pa.array(np.full(len(rest), row["block"])), pa.array(rest.astype(np.int32)),
+                     pa.array(block.words, pa.binary()).take(pa.array(rest)), lists(seen % (2 * SIDE)), lists(times)],
                     ["block", "number", "word", "context", "times"],
                 )
 
@@ -155,7 +168,7 @@ def _merge_part(table: pa.Table) -> pa.Table:
     key, which = np.unique(key, return_inverse=True)
     n = np.bincount(which, weights=times.flatten().to_numpy(), minlength=len(key)).astype(np.int64)
     return pa.Table.from_batches(
-        [_row(size=len(words.dictionary), word=_pack(word), block=_pack(table["block"].to_numpy()), number=_pack(table["number"].to_numpy()), context=_pack(key), times=_pack(n))]
+        [one_row(size=len(words.dictionary), word=pack(word), block=pack(table["block"].to_numpy()), number=pack(table["number"].to_numpy()), context=pack(key), times=pack(n))]
     )
 
 
@@ -164,14 +177,19 @@ class _Part:
 
     def __init__(self, row: dict):
         self.size, self._row = row["size"], row
-        key, self.times = _unpack(row["context"], "<i8"), _unpack(row["times"], "<i8")
+        key, self.times = unpack(row["context"], "<i8"), unpack(row["times"], "<i8")
         self.word, self.context = key // (2 * SIDE), key % (2 * SIDE)
         left = self.context < SIDE  # every occurrence has one word before it
         self.counts = np.bincount(self.word[left], weights=self.times[left], minlength=self.size).astype(np.int64)
 
-    def classes(self, seen: np.ndarray) -> np.ndarray:
-        """For each word the class under which its contexts are most probable, given seen[class, context]."""
-        smooth = seen + 2 * SIDE * (seen.sum(axis=0) + 1) / (seen.sum() + 2 * SIDE)
+    def beside(self, kinds: np.ndarray) -> np.ndarray:
+        """The contexts as classes of the words before, then of those after."""
+        return kinds[self.context % SIDE] + self.context // SIDE * KINDS
+
+    def classes(self, kinds: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        """For each word the class under which the classes beside it are most probable, given seen[class, class beside]."""
+        beside = self.beside(kinds)
+        smooth = seen + 2 * KINDS * (seen.sum(axis=0) + 1) / (seen.sum() + 2 * KINDS)
         gains = np.log(smooth / smooth.sum(axis=1, keepdims=True)).T.astype(np.float32)
         best = np.zeros(self.size, np.int64)
         starts = np.flatnonzero(np.diff(self.word, prepend=-1))
@@ -179,13 +197,13 @@ class _Part:
             some = starts[at : at + (1 << 14)]
             end = starts[at + len(some)] if at + len(some) < len(starts) else len(self.word)
             part = slice(some[0], end)
-            weighed = gains[self.context[part]] * self.times[part, None].astype(np.float32)
+            weighed = gains[beside[part]] * self.times[part, None].astype(np.float32)
             best[self.word[some]] = np.add.reduceat(weighed, some - some[0], axis=0).argmax(axis=1)
         return best
 
     def places(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each block, the numbers of this part's words there, and the words."""
-        word, block, number = (_unpack(self._row[c], k) for c, k in (("word", "<i8"), ("block", "<i8"), ("number", "<i4")))
+        word, block, number = (unpack(self._row[c], k) for c, k in (("word", "<i8"), ("block", "<i8"), ("number", "<i4")))
         order = np.argsort(block, kind="stable")
         for some in np.split(order, np.flatnonzero(np.diff(block[order])) + 1):
             if len(some):
@@ -204,40 +222,31 @@ def _summed(parts: DataFrame, compute, rows: int, columns: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(matrix[at].astype(np.int64))], ["at", "n"])
 
     total = np.zeros(rows * columns)
-    for at, n in parts.mapInArrow(entries, "at long, n long").groupBy("at").agg(F.sum("n")).collect():
-        total[at] = n
+    summed = parts.mapInArrow(entries, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    total[summed["at"].to_numpy()] = summed["n"].to_numpy()
     return total.reshape(rows, columns)
 
 
-def _cluster(parts: DataFrame, blocks: DataFrame, common: list[bytes]) -> np.ndarray:
-    """Exchange words between classes; returns seen[class, context] of the last but one assignment.
-
-    The commonest words start one class each. In every round each word moves to
-    the class that makes its contexts most probable, which never lowers the
-    information that classes give about contexts.
-    """
-
-    def seeds(row):
-        block = _Block(row)
-        place = {w: k for k, w in enumerate(common)}
-        kind = np.fromiter((place.get(w, CLASSES) for w in block.words), np.int64, len(block.words))
-        before, word = (kind[side] for side in block.bigrams())
-        seen = np.bincount(word * 2 * SIDE + before, minlength=SIDE * 2 * SIDE) + np.bincount(before * 2 * SIDE + SIDE + word, minlength=SIDE * 2 * SIDE)
-        return seen.reshape(SIDE, 2 * SIDE)[:CLASSES]
-
-    seen = _summed(blocks, seeds, CLASSES, 2 * SIDE)
+def _cluster(parts: DataFrame, pairs: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """Spread the vocabulary over the classes that the common words formed; returns seen[class, class beside]."""
+    member = np.eye(KINDS)[kinds]
+    classes = member.T @ pairs @ member
+    common = np.hstack([classes.T, classes])[:CLASSES]
+    seen = common
     for _ in range(ROUNDS - 1):
 
         def regroup(row, seen=seen):
             part = _Part(row)
-            key = part.classes(seen)[part.word] * 2 * SIDE + part.context
-            return np.bincount(key, weights=part.times, minlength=CLASSES * 2 * SIDE)
+            key = part.classes(kinds, seen)[part.word] * 2 * KINDS + part.beside(kinds)
+            return np.bincount(key, weights=part.times, minlength=CLASSES * 2 * KINDS)
 
-        seen = _summed(parts, regroup, CLASSES, 2 * SIDE)
+        seen = common + _summed(parts, regroup, CLASSES, 2 * KINDS)
     return seen
 
 
-def _in_classes(blocks: DataFrame, parts: DataFrame, seen: np.ndarray, sizes: np.ndarray) -> DataFrame:
+def _in_classes(
+    blocks: DataFrame, parts: DataFrame, common: list[bytes], counts: np.ndarray, kinds: np.ndarray, seen: np.ndarray, sizes: np.ndarray
+) -> DataFrame:
     """Each document as a sequence of classes, with what does not depend on their order.
 
     sizes[0] are the tokens of each class, sizes[1] its words, with one unseen
@@ -250,17 +259,20 @@ def _in_classes(blocks: DataFrame, parts: DataFrame, seen: np.ndarray, sizes: np
         for batch in batches:
             for row in batch.to_pylist():
                 part = _Part(row)
-                classes = part.classes(seen)
+                classes = part.classes(kinds, seen)
                 classes[part.counts == 0] = unseen
                 for block, number, word in part.places():
-                    yield _row(block=block, number=_pack(number), count=_pack(part.counts[word]), kind=_pack(classes[word].astype(np.uint8)))
+                    yield one_row(block=block, number=pack(number), count=pack(part.counts[word]), kind=pack(classes[word].astype(np.uint8)))
 
     def apply(texts: pa.Table, told: pa.Table) -> pa.Table:
         block = _Block(texts.to_pylist()[0])
         count, kind = np.zeros(len(block.words), np.int64), np.zeros(len(block.words), np.uint8)
         for row in told.to_pylist():
-            number = _unpack(row["number"], "<i4")
-            count[number], kind[number] = _unpack(row["count"], "<i8"), _unpack(row["kind"], "u1")
+            number = unpack(row["number"], "<i4")
+            count[number], kind[number] = unpack(row["count"], "<i8"), unpack(row["kind"], "u1")
+        place = block.places(common)
+        found = np.flatnonzero(place < COMMON)
+        count[found], kind[found] = counts[place[found]], kinds[place[found]]
         ends = np.cumsum(block.sizes)
         per_text = lambda values: np.add.reduceat(values[block.tokens], ends - block.sizes)
         sequence = kind[block.tokens].tobytes()
@@ -297,25 +309,29 @@ def score_documents(docs: DataFrame) -> DataFrame:
     scores more than one below it. Null texts are empty, repeated rows are scored and counted
     each, and an empty table gives no row.
     """
-    blocks = _number_words(docs).checkpoint()
+    blocks = number_words(docs, lower=True).checkpoint()
     common = _commonest(blocks)
+    pairs = _common_pairs(blocks, common)
+    counts, kinds = pairs.sum(axis=0)[: len(common)].astype(np.int64), exchange(pairs, len(common))
     n_parts = blocks.count() + 1
     vocabulary = _contexts(blocks, common).groupBy(F.pmod(F.xxhash64("word"), F.lit(n_parts)))
     parts = vocabulary.applyInArrow(
         _merge_part, "size long, word binary, block binary, number binary, context binary, times binary"
     ).checkpoint()
-    seen = _cluster(parts, blocks, common)
+    seen = _cluster(parts, pairs, kinds)
 
     def class_sizes(row):
         part = _Part(row)
-        classes, known = part.classes(seen), part.counts > 0
+        classes, known = part.classes(kinds, seen), part.counts > 0
         tokens = np.bincount(classes, weights=part.counts, minlength=CLASSES)
         return np.stack([tokens, np.bincount(classes[known], minlength=CLASSES)])
 
+    in_common = kinds[: len(common)]
     sizes = _summed(parts, class_sizes, 2, CLASSES)
+    sizes += np.stack([np.bincount(in_common, weights=counts, minlength=CLASSES), np.bincount(in_common, minlength=CLASSES)])
     train_tokens = int(sizes[0].sum())
     sizes[1, sizes[1].argmax()] += 1  # the unseen word
-    texts = _in_classes(blocks, parts, seen, sizes).checkpoint()
+    texts = _in_classes(blocks, parts, common, counts, kinds, seen, sizes).checkpoint()
 
     followed = _summed(
         texts.where("not held_out").select("classes"),

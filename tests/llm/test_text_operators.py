@@ -334,3 +334,28 @@ def test_class_model_beats_single_words_on_held_out_text(spark):
     assert len(got) == len(texts)
     assert (scores[2] - scores[1]) / scores[0] > 0.3  # knowing the class saves a factor of up to three
     assert class_lm.score_documents(_docs(spark, ODD).limit(0)).count() == 0
+
+
+def test_exchange_leaves_no_word_that_fits_another_class_better():
+    """The mutual information of neighbouring classes, worked out anew for every single move."""
+    rng = np.random.default_rng(3)
+    words, size = 90, 92  # the last rows stand for all other words
+    pairs = rng.poisson(rng.gamma(0.3, 2, (size, size))).astype(float)
+    pairs[7] = pairs[:, 7] = 0  # a word without neighbours
+    kinds = class_lm.exchange(pairs, words)
+
+    def information(kinds):
+        member = np.eye(class_lm.KINDS)[kinds]
+        seen = member.T @ pairs @ member
+        expected = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / seen.sum()
+        at = seen > 0
+        return (seen[at] * np.log(seen[at] / expected[at])).sum()
+
+    assert (kinds[:words] < class_lm.CLASSES).all() and (kinds[words:] == class_lm.CLASSES).all()
+    best = information(kinds)
+    for word in range(words):
+        for other in range(class_lm.CLASSES):
+            moved = kinds.copy()
+            moved[word] = other
+            assert information(moved) <= best + 1e-3
+    assert (class_lm.exchange(np.zeros((5, 5)), 0) == class_lm.CLASSES).all()
