@@ -35,7 +35,7 @@ class TextEncoder:
     has it, or plain text if ``plain_names`` is set.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000, plain_names: bool = False):
+    def __init__(self, path: str, max_words: int = 500_000, plain_names: bool = False):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallelism
