@@ -131,6 +131,16 @@ def test_streams_equal_batch_results(spark, small_tables_dir):
     assert _multiset(daily, cols) == _multiset(build_mart(batch_silver, "daily_production"), cols)
 
 
+def test_a_stream_takes_one_batch_per_arriving_file_however_many_partitions_it_has(spark, small_tables_dir):
+    source = _arrivals(spark, _trips(spark, small_tables_dir), 2) + "/*"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        query = streams.stream_silver(spark, source, new_work_dir(spark, "test-batches"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert query.lastProgress["batchId"] <= 3
+
+
 def _plan(df) -> str:
     df.sparkSession.catalog.clearCache()
     return df._jdf.queryExecution().executedPlan().toString()
