@@ -22,13 +22,14 @@ from haulmart.operators.clean import (
     column_fill_report,
     as_date,
     as_timestamp,
-    clean_trips,
-    dedup_exact,
+    clean_stored_trips,
+    dedup_stored,
     fill_defaults,
     flag_validity,
-    kept_raw_trips,
+    kept_stored_trips,
     normalize_strings,
     split_rejects,
+    split_repeats,
 )
 from haulmart.operators.marts import MARTS, build_mart
 from haulmart.operators.warehouse import (
@@ -77,7 +78,7 @@ def _stored_silver(spark: SparkSession, tables_dir: str, root: str, ds: str) ->
 
 def dedup_exact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw trips without exact repeats (all 18 columns, NULL equal to NULL)."""
-    return dedup_exact(_trips(spark, tables_dir))
+    return dedup_stored(_trips(spark, tables_dir))
 
 
 def fill_defaults_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +135,8 @@ def silver_trips_job(spark: SparkSession, tables_dir: str, ds: str | None = None
 
 def duplicate_trip_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows occurring more than once, with their number of copies."""
-    return quality.repeated_rows(_trips(spark, tables_dir), TRIP_COLUMNS)
+    _, repeated = split_repeats(_trips(spark, tables_dir).select(*TRIP_COLUMNS))
+    return quality.repeated_rows(repeated, TRIP_COLUMNS)
 
 
 # Marts.
@@ -143,7 +145,7 @@ def duplicate_trip_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def _mart_job(spark: SparkSession, tables_dir: str, name: str, ds: str | None) -> DataFrame:
     ds = ds or default_run_date()
     root = new_work_dir(spark, name.replace("_", "-"))
-    mart = build_mart(clean_trips(_trips(spark, tables_dir)), MARTS[name])
+    mart = build_mart(clean_stored_trips(_trips(spark, tables_dir)), MARTS[name])
     write_snapshot(mart, root, "gold", name, ds)
     return read_snapshot(spark, root, "gold", name, ds)
 
@@ -197,42 +199,42 @@ def mart_reconciliation_job(spark: SparkSession, tables_dir: str, ds: str | None
 
 def near_duplicate_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows that became equal only after cleaning, with their copies."""
-    return quality.repeated_rows(clean_trips(_trips(spark, tables_dir)), TRIP_COLUMNS)
+    return quality.repeated_rows(clean_stored_trips(_trips(spark, tables_dir)), TRIP_COLUMNS)
 
 
 def date_parse_failures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw operation date texts that do not parse, with their trip counts."""
-    return quality.date_parse_failures(kept_raw_trips(_trips(spark, tables_dir)))
+    return quality.date_parse_failures(kept_stored_trips(_trips(spark, tables_dir)))
 
 
 def equipment_model_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Excavator-days reported with more than one model."""
-    return quality.model_conflicts(clean_trips(_trips(spark, tables_dir)))
+    return quality.model_conflicts(clean_stored_trips(_trips(spark, tables_dir)))
 
 
 def excavator_model_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last day and trips of every excavator code under every model."""
-    return quality.model_history(clean_trips(_trips(spark, tables_dir)))
+    return quality.model_history(clean_stored_trips(_trips(spark, tables_dir)))
 
 
 def excavator_day_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips per shift and share of the day's volume per excavator-day."""
-    return analytics.excavator_day_summary(clean_trips(_trips(spark, tables_dir)))
+    return analytics.excavator_day_summary(clean_stored_trips(_trips(spark, tables_dir)))
 
 
 def sampling_backlog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips awaiting their quality sample, and days to sample, per month and material code."""
-    return analytics.sampling_backlog(clean_trips(_trips(spark, tables_dir)))
+    return analytics.sampling_backlog(clean_stored_trips(_trips(spark, tables_dir)))
 
 
 def area_volume_balance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Volume received, given and held by each pit, dump and stockpile, day by day."""
-    return volumes.area_volume_balance(clean_trips(_trips(spark, tables_dir)))
+    return volumes.area_volume_balance(clean_stored_trips(_trips(spark, tables_dir)))
 
 
 def production_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected daily volume of each material group for the four weeks after the last recorded date."""
-    return volumes.production_forecast(clean_trips(_trips(spark, tables_dir)))
+    return volumes.production_forecast(clean_stored_trips(_trips(spark, tables_dir)))
 
 
 def late_row_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -274,7 +276,7 @@ def excavator_model_as_of_job(spark: SparkSession, tables_dir: str, ds: str | No
 
 def haul_detours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The usual distance of each route beside the shortest way over all roads."""
-    return roads.haul_detours(clean_trips(_trips(spark, tables_dir)))
+    return roads.haul_detours(clean_stored_trips(_trips(spark, tables_dir)))
 
 
 def output_level_shifts_job(spark: SparkSession, tables_dir: str, ds: str | None = None) -> DataFrame:
@@ -285,22 +287,22 @@ def output_level_shifts_job(spark: SparkSession, tables_dir: str, ds: str | None
 
 def approx_trucks_per_supervisor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct trucks and excavators per supervisor-day."""
-    return analytics.approx_trucks_per_supervisor(clean_trips(_trips(spark, tables_dir)))
+    return analytics.approx_trucks_per_supervisor(clean_stored_trips(_trips(spark, tables_dir)))
 
 
 def approx_trucks_per_excavator_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct trucks per excavator over the whole period."""
-    return analytics.approx_trucks_per_excavator(clean_trips(_trips(spark, tables_dir)))
+    return analytics.approx_trucks_per_excavator(clean_stored_trips(_trips(spark, tables_dir)))
 
 
 def hauling_distance_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median and 90th percentile haul distance per route and month."""
-    return analytics.distance_quantiles(clean_trips(_trips(spark, tables_dir)))
+    return analytics.distance_quantiles(clean_stored_trips(_trips(spark, tables_dir)))
 
 
 def volume_outlier_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips whose volume is far from their truck class's median load."""
-    return analytics.volume_outliers(clean_trips(_trips(spark, tables_dir)))
+    return analytics.volume_outliers(clean_stored_trips(_trips(spark, tables_dir)))
 
 
 def fleet_groups_job(spark: SparkSession, tables_dir: str, ds: str | None = None) -> DataFrame:
@@ -336,7 +338,7 @@ def material_code_group_matrix_job(spark: SparkSession, tables_dir: str, ds: str
 
 
 def _conform_job(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    mart = build_mart(clean_trips(_trips(spark, tables_dir)), MARTS[name])
+    mart = build_mart(clean_stored_trips(_trips(spark, tables_dir)), MARTS[name])
     return conform(mart, CONTRACTS[name], grouped_by_table_key(name))
 
 

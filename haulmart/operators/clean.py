@@ -26,6 +26,8 @@ from haulmart.schema import (
 )
 
 VALID_FLAG = "is_valid"
+# Slots of the bitmap of repeated hashes: at most 2**20 words of 64 bits are broadcast.
+_HASH_SLOTS = 1 << 26
 
 
 def dedup_exact(df: DataFrame) -> DataFrame:
@@ -37,6 +39,30 @@ def dedup_exact(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def split_repeats(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split a stored table into (rows that occur once, rows that may have copies).
+
+    A first pass counts the rows by a 64-bit hash. Hashes found more than once are
+    marked in a bitmap of fixed size that every executor gets. A hash or slot that
+    different rows share only sends more rows to the second part. The table is read
+    several times and must give the same rows each time.
+    """
+    row_hash = F.xxhash64(*df.columns)
+    word, bit = F.shiftright("_slot", 6), F.expr("shiftleft(1L, int(_slot & 63))")
+    repeated = df.select(row_hash.alias("_hash")).groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    slots = repeated.select(F.pmod("_hash", F.lit(_HASH_SLOTS)).alias("_slot"))
+    marks = slots.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_marks"))
+    rows = df.withColumn("_slot", F.pmod(row_hash, F.lit(_HASH_SLOTS))).join(F.broadcast(marks), word == F.col("_word"), "left")
+    marked = F.coalesce(F.col("_marks").bitwiseAND(bit) != 0, F.lit(False))
+    return rows.where(~marked).select(*df.columns), rows.where(marked).select(*df.columns)
+
+
+def dedup_stored(df: DataFrame) -> DataFrame:
+    """``dedup_exact`` for a stored table: only rows that may have copies are shuffled whole."""
+    once, repeated = split_repeats(df)
+    return once.unionAll(dedup_exact(repeated))
+
+
 def fill_defaults(df: DataFrame, defaults: Mapping[str, object] = DRIVER_DEFAULTS) -> DataFrame:
     """Replace NULL in the given columns by a default; empty strings stay."""
     present = {c: v for c, v in defaults.items() if c in df.columns}
@@ -138,7 +164,16 @@ def clean_trips(df: DataFrame) -> DataFrame:
     take part in repeat removal; missing optional trip columns are restored as
     NULL first.
     """
-    return as_timestamp(as_date(normalize_strings(fill_defaults(kept_raw_trips(df)))))
+    return _cleaned(kept_raw_trips(df))
+
+
+def clean_stored_trips(df: DataFrame) -> DataFrame:
+    """``clean_trips`` for a stored table, which it reads several times to shuffle far less (see ``dedup_stored``)."""
+    return _cleaned(kept_stored_trips(df))
+
+
+def _cleaned(distinct: DataFrame) -> DataFrame:
+    return as_timestamp(as_date(normalize_strings(fill_defaults(distinct))))
 
 
 def kept_raw_trips(df: DataFrame) -> DataFrame:
@@ -146,6 +181,11 @@ def kept_raw_trips(df: DataFrame) -> DataFrame:
     return dedup_exact(_trip_frame(df).where(valid_volume()))
 
 
+def kept_stored_trips(df: DataFrame) -> DataFrame:
+    """``kept_raw_trips`` for a stored table."""
+    return dedup_stored(_trip_frame(df).where(valid_volume()))
+
+
 def rejected_trips(df: DataFrame) -> DataFrame:
     """Rows a cleaning run rejects: deduplicated, driver filled, negative volume.
 

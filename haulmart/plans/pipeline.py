@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from haulmart.operators.clean import clean_trips, drop_blank_rows, rejected_trips
+from haulmart.operators.clean import clean_stored_trips, drop_blank_rows, rejected_trips
 from haulmart.operators.marts import MARTS, build_mart
 from haulmart.operators.warehouse import (
     CONTRACTS,
@@ -99,9 +99,9 @@ def write_silver(
     """Clean ``bronze`` and write silver and rejected rows for ``ds``.
 
     Two writes: silver and the rejected rows, kept apart under their own table.
-    Each shuffles only its own rows.
+    Each shuffles only its own rows. ``bronze`` is a stored table.
     """
-    path = write_snapshot(clean_trips(bronze), root, "silver", SILVER_TABLE, ds)
+    path = write_snapshot(clean_stored_trips(bronze), root, "silver", SILVER_TABLE, ds)
     rejects_path = write_snapshot(rejected_trips(bronze), root, "silver", REJECTS_TABLE, ds)
     if counts is not None:
         spark = bronze.sparkSession

@@ -11,6 +11,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from haulmart import jobs
 from haulmart.functions import normalize_text, parse_date_text, parse_timestamp_text
 from haulmart.operators.clean import (
     clean_trips,
@@ -193,3 +194,34 @@ def test_extra_columns_pass_through_and_take_part_in_dedup(spark):
     silver = clean_trips(with_extra)
     assert "checker" in silver.columns
     assert silver.count() == 2
+
+
+def _shuffled_bytes(df) -> int:
+    """Bytes that the query's shuffles write, its rows being collected."""
+
+    def below(plan):
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(plan.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(plan.plan())
+        written = plan.metrics().get("shuffleBytesWritten") if kind == "ShuffleExchangeExec" else None
+        children = plan.children()
+        return (written.get().value() if written else 0) + sum(below(children.apply(k)) for k in range(children.size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan())
+
+
+def test_only_rows_that_may_have_copies_are_shuffled_whole(spark, tmp_path):
+    # Made-up trips: 20,000 single ones, one with 500 copies, and zeros of both signs, which are equal.
+    texts = [f"sha2(concat(id, '{c}'), 256) AS {c}" for c in TRIP_COLUMNS if c not in ("production_volume_bcm", "truck_code")]
+    single = spark.range(20_000).selectExpr("string(id) AS truck_code", "double(id) AS production_volume_bcm", *texts)
+    copies = spark.range(500).selectExpr("-1 AS id").selectExpr("string(null) AS truck_code", "1D AS production_volume_bcm", *texts)
+    zeros = spark.range(2).selectExpr("-2 AS id", "IF(id = 0, 0D, -0D) AS zero")
+    zeros = zeros.selectExpr("'T' AS truck_code", "zero AS production_volume_bcm", *texts)
+    single.unionByName(copies).unionByName(zeros).write.parquet(str(tmp_path / "haul_trips.parquet"))
+    distinct, plain = jobs.dedup_exact_job(spark, str(tmp_path)), dedup_exact(spark.read.parquet(str(tmp_path / "haul_trips.parquet")))
+    assert 0 < _shuffled_bytes(distinct) < _shuffled_bytes(plain) / 4
+    assert distinct.count() == 20_002
+    assert distinct.exceptAll(plain).isEmpty()
