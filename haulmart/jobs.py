@@ -199,7 +199,9 @@ def mart_reconciliation_job(spark: SparkSession, tables_dir: str, ds: str | None
 
 def near_duplicate_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows that became equal only after cleaning, with their copies."""
-    return quality.repeated_rows(clean_stored_trips(_trips(spark, tables_dir)), TRIP_COLUMNS)
+    silver = stored(clean_stored_trips(_trips(spark, tables_dir)), "near-duplicates")
+    _, repeated = split_repeats(silver.select(*TRIP_COLUMNS))
+    return quality.repeated_rows(repeated, TRIP_COLUMNS)
 
 
 def date_parse_failures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
