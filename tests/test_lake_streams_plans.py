@@ -141,6 +141,13 @@ def test_a_stream_takes_one_batch_per_arriving_file_however_many_partitions_it_h
     assert query.lastProgress["batchId"] <= 3
 
 
+def test_trips_streamed_in_pass_through_no_python_worker(spark, small_tables_dir):
+    source = _arrivals(spark, _trips(spark, small_tables_dir), 1) + "/*"
+    plan = streams.distinct_arrivals(spark, source)._jdf.queryExecution().analyzed().toString()
+    assert "Deduplicate" in plan
+    assert "InArrow" not in plan and "Python" not in plan
+
+
 def _plan(df) -> str:
     df.sparkSession.catalog.clearCache()
     return df._jdf.queryExecution().executedPlan().toString()
