@@ -131,6 +131,21 @@ def test_streams_equal_batch_results(spark, small_tables_dir):
     assert _multiset(daily, cols) == _multiset(build_mart(batch_silver, "daily_production"), cols)
 
 
+def test_mart_streams_keep_no_batch_in_memory(spark, small_tables_dir, monkeypatch):
+    trips = _trips(spark, small_tables_dir)
+    folder = new_work_dir(spark, "test-arrivals")
+    trips.limit(5).withColumn("production_volume_bcm", F.lit(-1.0)).write.parquet(f"{folder}/part=000")
+    trips.write.parquet(f"{folder}/part=001")
+    kept, persist = [], type(trips).persist
+    monkeypatch.setattr(type(trips), "persist", lambda df, *level: kept.append(df) or persist(df, *level))
+    out = new_work_dir(spark, "test-streams")
+    streams.stream_supervisor_performance(spark, f"{folder}/*", out)
+    assert not kept
+    cols = ["operation_date", "supervisor_name", "total_trips", "total_excavators", "total_trucks"]
+    got = VersionedTable(spark, f"{out}/supervisor").read()
+    assert _multiset(got, cols) == _multiset(build_mart(clean_trips(trips), "supervisor_performance"), cols)
+
+
 def test_a_stream_takes_one_batch_per_arriving_file_however_many_partitions_it_has(spark, small_tables_dir):
     source = _arrivals(spark, _trips(spark, small_tables_dir), 2) + "/*"
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
